@@ -178,7 +178,9 @@ WAREHOUSE_COLUMNS = ["warehouse_id", "warehouse_name", "city", "region", "countr
 
 def dim_warehouse(register: DataFrame) -> DataFrame:
     """Latest version of each warehouse (NULL time loses) with a surrogate key."""
-    latest = latest_per_key(register, ["warehouse_id"], ["updated_at"]).select(*WAREHOUSE_COLUMNS)
+    # Versions sharing the latest time are ordered by their attributes, so the pick is repeatable.
+    order = ["updated_at", "warehouse_name", "city", "region", "country", "is_active"]
+    latest = latest_per_key(register, ["warehouse_id"], order).select(*WAREHOUSE_COLUMNS)
     keyed = assign_surrogate_keys(latest, "warehouse_id", [], "warehouse_sk")
     return keyed.select("warehouse_sk", *WAREHOUSE_COLUMNS)
 

@@ -33,6 +33,11 @@ SILVER_ORDER_COLUMNS = [
     "quantity", "unit_price", "promo_code", "customer_segment", "load_date", "sla_breach_flag",
 ]
 
+# After event time, cursor time and landing time, versions still tied are
+# ordered by these columns (each descending) so that reruns pick the same row.
+TIE_BREAK = ["_landing_run", "order_status", "customer_id", "product_id", "warehouse_id", "order_placed_at",
+             "expected_delivery", "quantity", "unit_price", "promo_code", "customer_segment"]
+
 SLA_HOURS = 48
 MISSING_FIELD = "missing_mandatory_field"
 UNPARSEABLE_TIME = "unparseable_order_placed_at"
@@ -102,12 +107,14 @@ def cleanse_orders(raw: DataFrame, params: RunParams) -> DataFrame:
         *_present(raw, ORDER_SOURCE_COLUMNS), *extra,
         *[parse_iso_timestamp(c).alias(f"_{c}") for c in TEXT_TIMES],
         (F.col("landed_at") if "landed_at" in raw.columns else F.lit(None).cast("timestamp_ntz")).alias("_landed_at"),
+        (F.col("landing_run") if "landing_run" in raw.columns else F.lit(None).cast("string")).alias("_landing_run"),
     )
     valid = typed.where(F.col("_order_placed_at").isNotNull()
                         & F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
                         & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()
                         & F.col("order_status").isNotNull())
-    newest = latest_per_key(valid, ["order_id"], ["_event_timestamp", "order_updated_at", "_landed_at"])
+    newest = latest_per_key(valid, ["order_id"], ["_event_timestamp", "order_updated_at", "_landed_at",
+                                                  *TIE_BREAK])
     status_std = standardise("order_status", ORDER_STATUS_VOCABULARY)
     placed = F.col("_order_placed_at")
     return newest.select(
