@@ -6,6 +6,8 @@ load date 2026-07-08, run time 06:00 that day, snapshot day 2026-06-30.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,14 @@ from freightlake.params import RunParams
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
 from freightlake.plans import reports, shipments
+from freightlake.operators import sinks
+from freightlake.params import DEFAULT_WATERMARK
+from freightlake.plans import bronze, gold
+from freightlake.plans.jobs import Warehouse
 from freightlake.plans.star import StarBuild
+from freightlake.session import fresh_folder
+from freightlake.sources import landed
+from freightlake.sources.incremental import WatermarkStore, extract_increment
 
 
 def _star(spark: SparkSession, base: str) -> StarBuild:
@@ -216,3 +225,115 @@ def daily_sla_compliance(spark: SparkSession, base: str) -> DataFrame:
     from freightlake.plans.kpis import daily_sla_compliance as daily
     return daily(_star(spark, base).fact_shipments)
 
+
+
+# Raw layer and scheduled jobs. Each call works in a fresh folder under the
+# session's checkpoint folder, so the result reflects exactly one clean run.
+
+def _warehouse(spark: SparkSession, base: str, label: str) -> Warehouse:
+    return Warehouse(spark, fresh_folder(spark, label), base)
+
+
+def _bronze(spark: SparkSession, base: str, table: str) -> DataFrame:
+    wh = _warehouse(spark, base, f"bronze-{table}")
+    params = RunParams()
+    wh.ingest(params, tables=(table,))
+    return wh.raw.table(bronze.SOURCE_SYSTEMS[table])
+
+
+def bronze_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Raw order table after ingesting every landed run once, with audit columns."""
+    return _bronze(spark, base, landed.ORDER_FEED)
+
+
+def bronze_tracking(spark: SparkSession, base: str) -> DataFrame:
+    """Raw tracking table after ingesting every landed run once."""
+    return _bronze(spark, base, landed.TRACKING_EVENTS)
+
+
+def bronze_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Raw inventory table after ingesting every landed run once."""
+    return _bronze(spark, base, landed.STOCK_SNAPSHOTS)
+
+
+def bronze_carriers(spark: SparkSession, base: str) -> DataFrame:
+    """Raw carrier table after ingesting every landed run once."""
+    return _bronze(spark, base, landed.CARRIER_EXTRACT)
+
+
+def bronze_master_data(spark: SparkSession, base: str) -> DataFrame:
+    """Raw master-data table after ingesting every landed run once."""
+    return _bronze(spark, base, landed.MASTER_RECORDS)
+
+
+def bronze_audit_log(spark: SparkSession, base: str) -> DataFrame:
+    """Audit rows of ingesting all five sources: one per source and landing run."""
+    wh = _warehouse(spark, base, "bronze-audit")
+    wh.ingest(RunParams())
+    return wh.raw.audit_log()
+
+
+def incremental_orders_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Order records updated after the stored mark (default 2026-06-01); the next mark is stored."""
+    root = fresh_folder(spark, "orders-extract")
+    store = WatermarkStore(spark, f"{root}/watermarks")
+    feed = landed.read_table(spark, base, landed.ORDER_FEED).drop("landed_at")
+    rows, _ = extract_increment(spark, feed, "order_updated_at", store, "order_feed", DEFAULT_WATERMARK,
+                                landing=f"{root}/landed")
+    return rows
+
+
+def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job for the default load date: rows written per table."""
+    return _warehouse(spark, base, "daily").daily_refresh(RunParams())
+
+
+def order_refresh_4h(spark: SparkSession, base: str) -> DataFrame:
+    """Four-hourly order job at the default run time: rows written per table."""
+    return _warehouse(spark, base, "orders-4h").order_refresh(RunParams())
+
+
+def weekly_dimension_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly dimension job: rows and current rows per dimension."""
+    return _warehouse(spark, base, "weekly").weekly_dimension_refresh(RunParams())
+
+
+def backfill_load_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job replayed for each load date of the last three days up to the default load date."""
+    last = RunParams().load_date
+    return _warehouse(spark, base, "backfill").backfill(last - dt.timedelta(days=2), last)
+
+
+def publish_gold_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Dimensions cast to declared reporting types and published; rows per table."""
+    wh = _warehouse(spark, base, "publish")
+    params = RunParams()
+    wh.ingest(params, tables=(landed.CARRIER_EXTRACT, landed.MASTER_RECORDS))
+    wh.refresh_dimensions(params)
+    return wh.publish_gold_dimensions(params)
+
+
+def gold_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows breaking each declared NOT NULL, length and primary-key constraint of the reporting tables."""
+    s = _star(spark, base)
+    return gold.violations({
+        "dim_customer": s.dim_customer, "dim_product": s.dim_product, "dim_carrier": s.dim_carrier,
+        "dim_warehouse": s.dim_warehouse, "dim_date": s.dim_date, "fact_shipments": s.fact_shipments,
+        "fact_orders": s.fact_orders, "fact_inventory": s.fact_inventory,
+        "kpi_sla_compliance": s.kpi_sla_compliance, "kpi_carrier_scorecard": s.kpi_carrier_scorecard,
+        "kpi_warehouse_stock": s.kpi_warehouse_stock, "kpi_fulfilment_rate": s.kpi_fulfilment_rate,
+    })
+
+
+def replace_load_date(spark: SparkSession, base: str) -> DataFrame:
+    """Three cleansed-order slices, then one replaced by a later run; rows per load date."""
+    root = fresh_folder(spark, "replace-load")
+    table = f"{root}/silver_orders"
+    for day in (dt.date(2026, 6, 28), dt.date(2026, 6, 29), dt.date(2026, 6, 30)):
+        params = RunParams(load_date=day)
+        raw = landed.read_landed(spark, base, landed.ORDER_FEED, params.run_time)
+        sinks.replace_slice(order_plans.cleanse_orders(raw, params), table, "load_date", day.isoformat())
+    later = RunParams(load_date=dt.date(2026, 6, 29), as_of=dt.datetime(2026, 7, 8, 6, 0, 0))
+    raw = landed.read_landed(spark, base, landed.ORDER_FEED, later.run_time)
+    sinks.replace_slice(order_plans.cleanse_orders(raw, later), table, "load_date", "2026-06-29")
+    return sinks.read_table(spark, table).groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
