@@ -39,19 +39,36 @@ def order_value() -> F.Column:
     return (F.col("quantity") * F.col("unit_price")).cast("decimal(14,2)")
 
 
+def order_lines(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The order fact's rows and measures with the warehouse key only.
+
+    Every lookup joins one row per key, so this has exactly the fact's rows.
+    KPIs that group by warehouse region, date or status read this instead of
+    the full fact, which spares them the customer and product lookups that
+    Spark cannot prune (a left join could in general multiply rows).
+    """
+    f = lookup_key(orders, warehouses, "warehouse_id", "warehouse_sk")
+    return f.select("order_id", "customer_id", "product_id", "warehouse_sk",
+                    date_key("order_placed_at").alias("date_key"), "quantity", "unit_price",
+                    order_value().alias("order_value"), "order_status_std", "sla_breach_flag", "load_date")
+
+
 def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
                 warehouses: DataFrame) -> DataFrame:
     """One row per cleansed order with current surrogate keys, date key and value."""
-    f = lookup_key(orders, current(customers), "customer_id", "customer_sk")
+    f = lookup_key(order_lines(orders, warehouses), current(customers), "customer_id", "customer_sk")
     f = lookup_key(f, current(products), "product_id", "product_sk")
-    f = lookup_key(f, warehouses, "warehouse_id", "warehouse_sk")
     return f.select(
-        "order_id", "customer_sk", "product_sk", "warehouse_sk",
-        date_key("order_placed_at").alias("date_key"), "quantity", "unit_price",
-        order_value().alias("order_value"), "order_status_std", "sla_breach_flag", "load_date",
+        "order_id", "customer_sk", "product_sk", "warehouse_sk", "date_key", "quantity", "unit_price",
+        "order_value", "order_status_std", "sla_breach_flag", "load_date",
     )
 
 
+def shipment_lines(shipments: DataFrame) -> DataFrame:
+    """The shipment fact's rows and measures without customer and product keys (see ``order_lines``)."""
+    return shipments.withColumn("date_key", date_key("event_timestamp"))
+
+
 def fact_shipments(shipments: DataFrame, orders: DataFrame, customers: DataFrame,
                    products: DataFrame) -> DataFrame:
     """Every cleansed shipment event, with customer and product keys reached through the order.

@@ -92,10 +92,18 @@ class StarBuild:
     def fact_inventory(self) -> DataFrame:
         return facts.fact_inventory(self.silver_inventory, self.dim_product, self.dim_warehouse)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return facts.order_lines(self.silver_orders.orders, self.dim_warehouse)
+
+    @cached_property
+    def shipment_lines(self) -> DataFrame:
+        return facts.shipment_lines(self.silver_shipments)
+
     # KPIs
     @cached_property
     def kpi_sla_compliance(self) -> DataFrame:
-        return kpis.kpi_sla_compliance(self.fact_shipments)
+        return kpis.kpi_sla_compliance(self.shipment_lines)
 
     @cached_property
     def kpi_carrier_scorecard(self) -> DataFrame:
@@ -108,4 +116,4 @@ class StarBuild:
 
     @cached_property
     def kpi_fulfilment_rate(self) -> DataFrame:
-        return kpis.kpi_fulfilment_rate(self.fact_orders, self.dim_warehouse)
+        return kpis.kpi_fulfilment_rate(self.order_lines, self.dim_warehouse)

@@ -190,13 +190,13 @@ def monthly_fulfilment(spark: SparkSession, base: str) -> DataFrame:
 
 def transit_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Delivered shipments by carrier name and region, worst first."""
-    return reports.transit_analysis(_star(spark, base).fact_shipments)
+    return reports.transit_analysis(_star(spark, base).shipment_lines)
 
 
 def daily_order_volume(spark: SparkSession, base: str) -> DataFrame:
     """Orders, value and units per day over the last 30 days."""
     s = _star(spark, base)
-    return reports.daily_order_volume(s.fact_orders, s.dim_date, s.params.run_time)
+    return reports.daily_order_volume(s.order_lines, s.dim_date, s.params.run_time)
 
 
 def inventory_turnover(spark: SparkSession, base: str) -> DataFrame:
@@ -207,7 +207,7 @@ def inventory_turnover(spark: SparkSession, base: str) -> DataFrame:
 
 def order_status_summary(spark: SparkSession, base: str) -> DataFrame:
     """Orders and breaches per standard status."""
-    return reports.order_status_summary(_star(spark, base).fact_orders)
+    return reports.order_status_summary(_star(spark, base).order_lines)
 
 
 def stock_movement_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -223,7 +223,7 @@ def carrier_zone_performance(spark: SparkSession, base: str) -> DataFrame:
 def daily_sla_compliance(spark: SparkSession, base: str) -> DataFrame:
     """SLA compliance per carrier and day."""
     from freightlake.plans.kpis import daily_sla_compliance as daily
-    return daily(_star(spark, base).fact_shipments)
+    return daily(_star(spark, base).shipment_lines)
 
 
 
