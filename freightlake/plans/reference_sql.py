@@ -411,3 +411,44 @@ REFERENCE_SQL: dict[str, str] = {
     "inventory_turnover": INVENTORY_TURNOVER_SQL,
     "stock_movement_daily": STOCK_MOVEMENT_DAILY_SQL,
 }
+
+
+def _bronze_sql(table: str, source_system: str, cols: str) -> str:
+    return (f"SELECT {cols}, landed_at AS ingestion_timestamp, '{source_system}' AS source_system, "
+            f"landing_run AS pipeline_run_id FROM {table} WHERE landed_at <= {A}")
+
+
+_ORDER_COLS = ("order_id, customer_id, product_id, warehouse_id, order_status, order_placed_at, expected_delivery, "
+               "event_timestamp, order_updated_at, quantity, unit_price, promo_code, customer_segment")
+_TRACKING_COLS = "shipment_id, order_id, carrier_id, event_type, event_timestamp, location, carrier_zone"
+_STOCK_COLS = ("product_id, warehouse_id, snapshot_date, opening_stock, units_received, units_dispatched, "
+               "stock_on_hand, reorder_threshold, updated_at")
+_CARRIER_COLS = "carrier_id, carrier_name, carrier_type, region, contact_email, contact_phone"
+_MASTER_COLS = ("entity_type, customer_id, customer_name, city, loyalty_tier, email, product_id, product_name, "
+                "category, sub_category, unit_price")
+
+BRONZE_ORDERS_SQL = _bronze_sql("order_feed", "orders", _ORDER_COLS)
+BRONZE_TRACKING_SQL = _bronze_sql("tracking_events", "shipment_tracking", _TRACKING_COLS)
+BRONZE_INVENTORY_SQL = _bronze_sql("stock_snapshots", "warehouse_inventory", _STOCK_COLS)
+BRONZE_CARRIERS_SQL = _bronze_sql("carrier_extract", "carrier_master", _CARRIER_COLS)
+BRONZE_MASTER_DATA_SQL = _bronze_sql("master_records", "master_data", _MASTER_COLS)
+
+BRONZE_AUDIT_LOG_SQL = " UNION ALL ".join(
+    f"SELECT '{s}' AS source_system, landing_run AS pipeline_run_id, max(landed_at) AS ingestion_timestamp, "
+    f"'SUCCESS' AS status, count(*) AS records_written FROM {t} WHERE landed_at <= {A} GROUP BY landing_run"
+    for t, s in (("order_feed", "orders"), ("tracking_events", "shipment_tracking"),
+                 ("stock_snapshots", "warehouse_inventory"), ("carrier_extract", "carrier_master"),
+                 ("master_records", "master_data")))
+
+INCREMENTAL_ORDERS_EXTRACT_SQL = (f"SELECT {_ORDER_COLS}, landing_run FROM order_feed "
+                                  "WHERE order_updated_at > TIMESTAMP '2026-06-01 00:00:00'")
+
+REFERENCE_SQL.update({
+    "bronze_orders": BRONZE_ORDERS_SQL,
+    "bronze_tracking": BRONZE_TRACKING_SQL,
+    "bronze_inventory": BRONZE_INVENTORY_SQL,
+    "bronze_carriers": BRONZE_CARRIERS_SQL,
+    "bronze_master_data": BRONZE_MASTER_DATA_SQL,
+    "bronze_audit_log": BRONZE_AUDIT_LOG_SQL,
+    "incremental_orders_extract": INCREMENTAL_ORDERS_EXTRACT_SQL,
+})
