@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_jdbc_full(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """The whole table (small reference tables such as the carrier register)."""
+    """The whole table (small lookup tables such as the carrier register)."""
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
