@@ -29,10 +29,12 @@ def parse_iso_timestamp(col: Column | str) -> Column:
 def epoch_seconds(col: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, fraction dropped.
 
-    Works on wall-clock time, so the session time zone plays no part.
+    Built from the day number and the time of day of the wall-clock value, so
+    the session time zone (and its daylight-saving shifts) plays no part.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), c)
+    days = F.datediff(F.to_date(c), F.lit(_EPOCH_TEXT[:10]).cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def date_key(col: Column | str) -> Column:
