@@ -27,7 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from freightlake.operators import sinks
 from freightlake.params import DEFAULT_SNAPSHOT_DAY, RunParams, ts_lit
@@ -43,6 +43,8 @@ DAILY_TABLES = [
 ]
 VERSION_SCHEMA = StructType([StructField("entity", StringType()), StructField("version", LongType()),
                              StructField("path", StringType()), StructField("landing_run", StringType())])
+ORDER_LOG_SCHEMA = StructType([StructField("version", LongType()), StructField("path", StringType()),
+                               StructField("landing_run", StringType()), StructField("landed_at", TimestampNTZType())])
 
 
 class Warehouse:
@@ -125,14 +127,71 @@ class Warehouse:
         return self.read("silver", f"dim_{name}")
 
     # Cleansed layer ------------------------------------------------------
+    def _order_log(self) -> DataFrame | None:
+        return sinks.read_if_exists(self.spark, self.path("state", "order_log"), ORDER_LOG_SCHEMA)
+
+    def _raw_order_runs(self, runs: list) -> DataFrame:
+        """Raw order rows of the given runs, reading only their landing-day partitions."""
+        days = sorted({r["ingestion_timestamp"].date() for r in runs})
+        names = [r["pipeline_run_id"] for r in runs]
+        raw = sinks.read_table(self.spark, self.raw.table_path(bronze.SOURCE_SYSTEMS["order_feed"]))
+        picked = raw.where(F.col("landing_date").isin(days) & F.col("pipeline_run_id").isin(names))
+        return bronze.as_landed(picked.drop("landing_date"))
+
+    def order_state(self, params: RunParams) -> tuple[DataFrame, DataFrame]:
+        """Newest valid version per order and all rejected rows, over the runs landed by A.
+
+        Incremental: the stored state holds the newest valid version of every
+        order seen so far; only runs ingested since are read (by landing-day
+        partition) and folded in, and their rejected rows are kept per landing
+        day. If the state already holds runs landed after A (a replay of an
+        earlier run time), both are rebuilt from the raw table instead and the
+        state is left as it is.
+        """
+        log = self._order_log()
+        a = ts_lit(params.run_time)
+        if log is not None and log.where(F.col("landed_at") > a).limit(1).count() > 0:
+            raw = self.raw_landed("order_feed", params)
+            return orders.newest_valid_versions(raw), raw.where(~orders.validity(raw))
+        audit = self.raw.audit_log().where((F.col("source_system") == bronze.SOURCE_SYSTEMS["order_feed"])
+                                           & (F.col("ingestion_timestamp") <= a))
+        version, current = 0, None
+        if log is not None:
+            audit = audit.join(log.select(F.col("landing_run").alias("pipeline_run_id")), "pipeline_run_id", "left_anti")
+            latest = log.orderBy(F.col("version").desc()).limit(1).collect()
+            if latest:
+                version, current = latest[0]["version"], latest[0]["path"]
+        new_runs = audit.select("pipeline_run_id", "ingestion_timestamp").collect()  # one row per new run
+        rejects_path = self.path("state", "order_rejects")
+        if new_runs:
+            new_rows = self._raw_order_runs(new_runs)
+            base = new_rows if current is None else self.spark.read.parquet(current).unionByName(new_rows)
+            target = self.path("state", "order_state", f"v{version + 1:06d}-{uuid.uuid4().hex[:8]}")
+            sinks.overwrite(orders.newest_valid_versions(base), target)
+            days = sorted({r["ingestion_timestamp"].date() for r in new_runs})
+            day_rows = self.raw_landed("order_feed", params).where(F.to_date("landed_at").isin(days))
+            sinks.replace_slices(day_rows.where(~orders.validity(day_rows))
+                                 .withColumn("landing_date", F.to_date("landed_at")), rejects_path, "landing_date")
+            log_rows = [(version + 1, target, r["pipeline_run_id"], r["ingestion_timestamp"]) for r in new_runs]
+            self.spark.createDataFrame(log_rows, ORDER_LOG_SCHEMA).write.mode("append").parquet(
+                self.path("state", "order_log"))
+            current = target
+        if current is None:
+            raw = self.raw_landed("order_feed", params)
+            return orders.newest_valid_versions(raw), raw.where(~orders.validity(raw))
+        rejects = sinks.read_if_exists(self.spark, rejects_path)
+        rejects = (rejects.drop("landing_date").where(F.col("landed_at") <= a) if rejects is not None
+                   else self.raw_landed("order_feed", params).where(F.lit(False)))
+        return self.spark.read.parquet(current), rejects
+
     def refresh_orders(self, params: RunParams) -> None:
-        out = orders.silver_orders(self.raw_landed("order_feed", params), params)
+        newest, rejected = self.order_state(params)
         d = params.load_date.isoformat()
-        sinks.replace_slice(out.orders, self.path("silver", "orders"), "load_date", d)
+        sinks.replace_slice(orders.standardise_orders(newest, params), self.path("silver", "orders"), "load_date", d)
         sinks.replace_slice(self.read("silver", "orders").where(F.col("load_date") == d)
                             .transform(lambda o: orders.at_risk_orders(o, params)),
                             self.path("silver", "orders_at_risk"), "load_date", d)
-        rejects = out.quarantine.withColumn("load_date", params.load_date_col)
+        rejects = orders.quarantine_rows(rejected, params).withColumn("load_date", params.load_date_col)
         sinks.replace_slice(rejects, self.path("silver", "_quarantine", "orders"), "load_date", d)
 
     def refresh_shipments(self, params: RunParams) -> None:

@@ -100,29 +100,46 @@ def quarantine_rows(raw: DataFrame, params: RunParams) -> DataFrame:
                     params.run_time_col.alias("quarantine_ts")))
 
 
-def cleanse_orders(raw: DataFrame, params: RunParams) -> DataFrame:
-    """Valid rows, deduplicated to the newest version per order, standardised and flagged."""
+def with_landing_columns(raw: DataFrame) -> DataFrame:
+    """``raw`` with ``landing_run`` and ``landed_at``, NULL where a source lacks them."""
+    out = raw
+    if "landing_run" not in raw.columns:
+        out = out.withColumn("landing_run", F.lit(None).cast("string"))
+    if "landed_at" not in raw.columns:
+        out = out.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    return out
+
+
+def newest_valid_versions(raw: DataFrame) -> DataFrame:
+    """Valid rows reduced to the newest version per order, still in the landed layout.
+
+    Newest means the latest parsed event time (NULL loses), then the latest
+    cursor time, then the latest landing, then ``TIE_BREAK``. Because this is
+    a maximum under a total order, it can be applied to new rows together with
+    an earlier result instead of to the whole history.
+    """
     extra = _extra_columns(raw, ORDER_SOURCE_COLUMNS)
-    typed = raw.select(
-        *_present(raw, ORDER_SOURCE_COLUMNS), *extra,
-        *[parse_iso_timestamp(c).alias(f"_{c}") for c in TEXT_TIMES],
-        (F.col("landed_at") if "landed_at" in raw.columns else F.lit(None).cast("timestamp_ntz")).alias("_landed_at"),
-        (F.col("landing_run") if "landing_run" in raw.columns else F.lit(None).cast("string")).alias("_landing_run"),
-    )
-    valid = typed.where(F.col("_order_placed_at").isNotNull()
-                        & F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
-                        & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()
-                        & F.col("order_status").isNotNull())
-    newest = latest_per_key(valid, ["order_id"], ["_event_timestamp", "order_updated_at", "_landed_at",
-                                                  *TIE_BREAK])
+    rows = with_landing_columns(raw)
+    rows = rows.select(*_present(rows, ORDER_SOURCE_COLUMNS), *extra, "landing_run", "landed_at")
+    keyed = rows.where(validity(rows)).withColumns({
+        "_event_timestamp": parse_iso_timestamp("event_timestamp"),
+        "_landed_at": F.col("landed_at"), "_landing_run": F.col("landing_run"),
+    })
+    newest = latest_per_key(keyed, ["order_id"], ["_event_timestamp", "order_updated_at", "_landed_at", *TIE_BREAK])
+    return newest.drop("_event_timestamp", "_landed_at", "_landing_run")
+
+
+def standardise_orders(newest: DataFrame, params: RunParams) -> DataFrame:
+    """Cleansed-order columns from newest valid versions: parsed times, standard status, SLA flag."""
+    extra = [c for c in _extra_columns(newest, ORDER_SOURCE_COLUMNS)]
     status_std = standardise("order_status", ORDER_STATUS_VOCABULARY)
-    placed = F.col("_order_placed_at")
+    placed = parse_iso_timestamp("order_placed_at")
     return newest.select(
         "order_id", "customer_id", "product_id", "warehouse_id", "order_status",
         status_std.alias("order_status_std"),
         placed.alias("order_placed_at"),
-        F.col("_expected_delivery").alias("expected_delivery"),
-        F.col("_event_timestamp").alias("event_timestamp"),
+        parse_iso_timestamp("expected_delivery").alias("expected_delivery"),
+        parse_iso_timestamp("event_timestamp").alias("event_timestamp"),
         "order_updated_at", "quantity", "unit_price", "promo_code", "customer_segment",
         params.load_date_col.alias("load_date"),
         flag_order_sla(status_std, placed, params.run_time_col).alias("sla_breach_flag"),
@@ -130,6 +147,11 @@ def cleanse_orders(raw: DataFrame, params: RunParams) -> DataFrame:
     )
 
 
+def cleanse_orders(raw: DataFrame, params: RunParams) -> DataFrame:
+    """Valid rows, deduplicated to the newest version per order, standardised and flagged."""
+    return standardise_orders(newest_valid_versions(raw), params)
+
+
 def at_risk_orders(orders: DataFrame, params: RunParams) -> DataFrame:
     """Flagged cleansed orders with ``hours_since_order`` (unrounded) and ``at_risk_logged_at``."""
     age = order_age_seconds(F.col("order_placed_at"), params.run_time_col)

@@ -62,3 +62,25 @@ def test_older_load_slices_untouched(spark, data_dir):
     wh.refresh_orders(day2)
     assert _rows(wh.slice(day1, "silver", "orders")) == before
     assert wh.slice(day2, "silver", "orders").count() > 0
+
+
+def test_incremental_orders_equal_a_full_rebuild(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    final = RunParams()
+    step = Warehouse(spark, fresh_folder(spark, "t-incr"), base)
+    for day in (dt.date(2026, 5, 1), dt.date(2026, 7, 1), final.load_date):
+        p = RunParams(load_date=day)
+        step.ingest(p, tables=("order_feed",))
+        step.refresh_orders(p)
+    once = Warehouse(spark, fresh_folder(spark, "t-full"), base)
+    once.ingest(final, tables=("order_feed",))
+    once.refresh_orders(final)
+    for table in (("silver", "orders"), ("silver", "orders_at_risk"), ("silver", "_quarantine", "orders")):
+        assert _rows(step.slice(final, *table)) == _rows(once.slice(final, *table)), table
+    # Replaying an earlier run time after later runs were folded in rebuilds from the raw table.
+    early = RunParams(load_date=dt.date(2026, 5, 1))
+    step.refresh_orders(early)
+    fresh = Warehouse(spark, fresh_folder(spark, "t-early"), base)
+    fresh.ingest(early, tables=("order_feed",))
+    fresh.refresh_orders(early)
+    assert _rows(step.slice(early, "silver", "orders")) == _rows(fresh.slice(early, "silver", "orders"))
