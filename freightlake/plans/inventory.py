@@ -7,7 +7,7 @@ differ from the reported stock on hand. Missing days stay missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.operators.dedupe import latest_per_key
@@ -37,3 +37,31 @@ def silver_inventory(raw: DataFrame, params: RunParams) -> DataFrame:
         "closing_stock": closing_stock(),
         "load_date": params.load_date_col,
     })
+
+
+def stock_reconciliation(stock: DataFrame) -> DataFrame:
+    """Stock rows that do not reconcile, with the kind of break.
+
+    ``stock``: latest stock rows (see :func:`latest_stock_rows`). A row breaks
+    when its recorded stock on hand differs from opening + received -
+    dispatched (``closing_mismatch``), or when its opening differs from the
+    closing recomputed for the same product and warehouse on the previous
+    calendar day (``opening_gap``). A missing previous day is not a break.
+    The window is per product and warehouse: one row per day, so it stays
+    small whatever the volume of other keys.
+    """
+    w = Window.partitionBy("product_id", "warehouse_id").orderBy("snapshot_date")
+    rows = stock.withColumns({
+        "closing_stock": closing_stock(),
+        "_prev_date": F.lag("snapshot_date").over(w),
+        "_prev_close": F.lag(closing_stock()).over(w),
+    })
+    prev_close = F.when(F.col("_prev_date") == F.date_sub("snapshot_date", 1), F.col("_prev_close"))
+    rows = rows.withColumn("previous_closing", prev_close)
+    mismatch = ~F.col("stock_on_hand").eqNullSafe(F.col("closing_stock"))
+    gap = F.col("previous_closing").isNotNull() & ~F.col("opening_stock").eqNullSafe(F.col("previous_closing"))
+    kinds = F.array_compact(F.array(F.when(mismatch, F.lit("closing_mismatch")), F.when(gap, F.lit("opening_gap"))))
+    return (rows.withColumn("issues", kinds).where(F.size("issues") > 0)
+            .select("product_id", "warehouse_id", "snapshot_date", "opening_stock", "previous_closing",
+                    "units_received", "units_dispatched", "closing_stock", "stock_on_hand",
+                    F.array_join("issues", ",").alias("issues")))

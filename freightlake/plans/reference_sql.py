@@ -452,3 +452,28 @@ REFERENCE_SQL.update({
     "bronze_audit_log": BRONZE_AUDIT_LOG_SQL,
     "incremental_orders_extract": INCREMENTAL_ORDERS_EXTRACT_SQL,
 })
+
+STOCK_RECONCILIATION_SQL = f"""WITH {INVENTORY_CTE},
+r AS (SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(closing_stock) OVER w AS prev_close
+      FROM silver_inventory WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY snapshot_date)),
+k AS (SELECT *, CASE WHEN prev_date = snapshot_date - INTERVAL 1 DAY THEN prev_close END AS previous_closing FROM r),
+f AS (SELECT *, stock_on_hand IS DISTINCT FROM closing_stock AS mismatch,
+             previous_closing IS NOT NULL AND opening_stock IS DISTINCT FROM previous_closing AS gap FROM k)
+SELECT product_id, warehouse_id, snapshot_date, opening_stock, previous_closing, units_received, units_dispatched,
+       closing_stock, stock_on_hand,
+       CASE WHEN mismatch AND gap THEN 'closing_mismatch,opening_gap' WHEN mismatch THEN 'closing_mismatch'
+            ELSE 'opening_gap' END AS issues
+FROM f WHERE mismatch OR gap"""
+
+LATE_TRACKING_LINES_SQL = f"""WITH t AS (
+  SELECT carrier_id, CAST(landed_at AS DATE) AS landing_date, {_ts('event_timestamp')} AS ev,
+         CAST(floor(epoch(landed_at)) AS BIGINT) AS l_s FROM tracking_events WHERE landed_at <= {A}),
+d AS (SELECT *, l_s - CAST(floor(epoch(ev)) AS BIGINT) AS lag_s FROM t)
+SELECT carrier_id, landing_date, count(*) AS lines, count(*) FILTER (WHERE lag_s > 86400) AS late_lines,
+       count(*) FILTER (WHERE ev IS NULL) AS untimed_lines, max(CASE WHEN lag_s > 86400 THEN lag_s END) AS max_delay_seconds
+FROM d GROUP BY carrier_id, landing_date"""
+
+REFERENCE_SQL.update({
+    "stock_reconciliation": STOCK_RECONCILIATION_SQL,
+    "late_tracking_lines": LATE_TRACKING_LINES_SQL,
+})

@@ -111,3 +111,23 @@ def shipments_run_metrics(shipments: DataFrame) -> DataFrame:
         F.count_if((typ == DELIVERED) & F.col("sla_breached")).alias("breached_rows"),
         F.count_if(typ == "UNKNOWN").alias("unknown_type_rows"),
     )
+
+
+LATE_AFTER_HOURS = 24
+
+
+def late_tracking_lines(raw: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per carrier and landing day: lines landed more than ``hours`` after their event.
+
+    Late lines arrive in a later day's file; they are counted against the day
+    they landed. Lines with an unparseable time are counted separately, since
+    their lateness is unknown.
+    """
+    ev = parse_iso_timestamp("event_timestamp")
+    lag_s = epoch_seconds(F.col("landed_at")) - epoch_seconds(ev)
+    return (raw.groupBy("carrier_id", F.to_date("landed_at").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag_s > hours * 3600).alias("late_lines"),
+        F.count_if(ev.isNull()).alias("untimed_lines"),
+        F.max(F.when(lag_s > hours * 3600, lag_s)).alias("max_delay_seconds"),
+    ))

@@ -337,3 +337,14 @@ def replace_load_date(spark: SparkSession, base: str) -> DataFrame:
     raw = landed.read_landed(spark, base, landed.ORDER_FEED, later.run_time)
     sinks.replace_slice(order_plans.cleanse_orders(raw, later), table, "load_date", "2026-06-29")
     return sinks.read_table(spark, table).groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Latest stock rows whose stock on hand or opening does not reconcile."""
+    from freightlake.plans.inventory import latest_stock_rows, stock_reconciliation as reconcile
+    return reconcile(latest_stock_rows(_star(spark, base).landed(landed.STOCK_SNAPSHOTS)))
+
+
+def late_tracking_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Tracking lines landed more than a day after their event, per carrier and landing day."""
+    return shipments.late_tracking_lines(_star(spark, base).raw_tracking)
