@@ -56,8 +56,13 @@ def _mean2(h_sum: str, n: str, prec: int) -> str:
     return f"CASE WHEN {n} = 0 THEN NULL ELSE (CAST({_half_away(h_sum, n)} AS DECIMAL(38,0)) / 100)::DECIMAL({prec},2) END"
 
 
-ORDERS_CTE = f"""
-landed_orders AS (SELECT * FROM order_feed WHERE landed_at <= {A}),
+def orders_cte(a: str = A, load: str = L) -> str:
+    """Cleansed-order CTEs at run time ``a`` and load date ``load`` (SQL literals)."""
+    return ORDERS_CTE_TEMPLATE.replace("{A}", a).replace("{L}", load)
+
+
+ORDERS_CTE_TEMPLATE = f"""
+landed_orders AS (SELECT * FROM order_feed WHERE landed_at <= {{A}}),
 parsed_orders AS (
   SELECT *, {_ts('order_placed_at')} AS p_placed, {_ts('expected_delivery')} AS p_expected,
          {_ts('event_timestamp')} AS p_event
@@ -79,12 +84,14 @@ silver_orders AS (
   SELECT order_id, customer_id, product_id, warehouse_id, order_status,
          {_std('order_status', _ORDER_VOCAB)} AS order_status_std,
          p_placed AS order_placed_at, p_expected AS expected_delivery, p_event AS event_timestamp,
-         order_updated_at, quantity, unit_price, promo_code, customer_segment, {L} AS load_date,
+         order_updated_at, quantity, unit_price, promo_code, customer_segment, {{L}} AS load_date,
          ({_std('order_status', _ORDER_VOCAB)} IN ('PENDING', 'IN_TRANSIT', 'SHIPPED')
-          AND (CAST(floor(epoch({A})) AS BIGINT) - CAST(floor(epoch(p_placed)) AS BIGINT)) / 3600.0 > 48)
+          AND (CAST(floor(epoch({{A}})) AS BIGINT) - CAST(floor(epoch(p_placed)) AS BIGINT)) / 3600.0 > 48)
            AS sla_breach_flag
   FROM newest_orders)"""
 
+ORDERS_CTE = orders_cte()
+
 SILVER_ORDERS_SQL = f"WITH {ORDERS_CTE} SELECT * FROM silver_orders"
 
 ORDERS_AT_RISK_SQL = f"""WITH {ORDERS_CTE}
@@ -477,3 +484,80 @@ REFERENCE_SQL.update({
     "stock_reconciliation": STOCK_RECONCILIATION_SQL,
     "late_tracking_lines": LATE_TRACKING_LINES_SQL,
 })
+
+_DAILY_CTE = f"""{KPI_FULFILMENT_CTE}, {SCORECARD_CTE}, {INVENTORY_CTE},
+fi AS (
+  SELECT i.snapshot_date AS load_date, i.stock_on_hand, i.reorder_threshold,
+         i.stock_on_hand < i.reorder_threshold AS below_reorder, p.category, w.warehouse_name, w.region
+  FROM silver_inventory i LEFT JOIN prod_current p ON i.product_id = p.product_id
+  LEFT JOIN dim_wh w ON i.warehouse_id = w.warehouse_id),
+wstock AS (SELECT warehouse_name, region, category FROM fi WHERE load_date = {D}
+           GROUP BY warehouse_name, region, category)"""
+
+
+def _counts(pairs: list[tuple[str, str]], column: str = "rows_written") -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, CAST(({q}) AS BIGINT) AS {column}" for name, q in pairs)
+
+
+DAILY_REFRESH_SQL = f"""WITH {_DAILY_CTE}
+{_counts([
+    ("silver_orders", "SELECT count(*) FROM silver_orders"),
+    ("orders_at_risk", "SELECT count(*) FROM silver_orders WHERE sla_breach_flag"),
+    ("orders_quarantine", "SELECT (SELECT count(*) FROM landed_orders) - (SELECT count(*) FROM valid_orders)"),
+    ("silver_shipments", "SELECT count(*) FROM silver_shipments"),
+    ("silver_inventory", "SELECT count(*) FROM silver_inventory"),
+    ("dim_customer_scd2", "SELECT count(*) FROM cust_dim"),
+    ("dim_product_scd2", "SELECT count(*) FROM prod_dim"),
+    ("dim_carrier_scd1", "SELECT count(*) FROM dim_carrier"),
+    ("dim_warehouse", "SELECT count(*) FROM dim_wh"),
+    ("dim_date", "SELECT count(*) FROM cal"),
+    ("fact_orders", "SELECT count(*) FROM silver_orders"),
+    ("fact_shipments", "SELECT count(*) FROM silver_shipments"),
+    ("fact_inventory", "SELECT count(*) FROM silver_inventory"),
+    ("kpi_sla_compliance", "SELECT count(*) FROM kpi"),
+    ("kpi_carrier_scorecard", "SELECT count(*) FROM scorecard"),
+    ("kpi_warehouse_stock", "SELECT count(*) FROM wstock"),
+    ("kpi_fulfilment_rate", "SELECT count(*) FROM kpi_fulfilment"),
+])}"""
+
+ORDER_REFRESH_4H_SQL = f"""WITH {ORDERS_CTE}
+{_counts([
+    ("bronze_orders", "SELECT count(*) FROM landed_orders"),
+    ("silver_orders", "SELECT count(*) FROM silver_orders"),
+    ("orders_quarantine", "SELECT (SELECT count(*) FROM landed_orders) - (SELECT count(*) FROM valid_orders)"),
+    ("orders_at_risk", "SELECT count(*) FROM silver_orders WHERE sla_breach_flag"),
+])}"""
+
+WEEKLY_DIMENSION_REFRESH_SQL = f"""WITH {CARRIER_CTE}, {CUSTOMER_CTE}, {PRODUCT_CTE}, {WAREHOUSE_CTE}
+SELECT 'dim_carrier_scd1' AS table_name, count(*) AS rows, count(*) AS current_rows FROM dim_carrier
+UNION ALL SELECT 'dim_customer_scd2', count(*), count(*) FILTER (WHERE end_date IS NULL) FROM cust_dim
+UNION ALL SELECT 'dim_product_scd2', count(*), count(*) FILTER (WHERE end_date IS NULL) FROM prod_dim
+UNION ALL SELECT 'dim_warehouse', count(*), count(*) FROM dim_wh"""
+
+PUBLISH_GOLD_DIMENSIONS_SQL = f"""WITH {CARRIER_CTE}, {CUSTOMER_CTE}, {PRODUCT_CTE}, {WAREHOUSE_CTE}, {CALENDAR_CTE}
+{_counts([
+    ("dim_customer", "SELECT count(*) FROM cust_dim"),
+    ("dim_product", "SELECT count(*) FROM prod_dim"),
+    ("dim_carrier", "SELECT count(*) FROM dim_carrier"),
+    ("dim_warehouse", "SELECT count(*) FROM dim_wh"),
+    ("dim_date", "SELECT count(*) FROM cal"),
+])}"""
+
+
+def _slice_count(day: str, run_time: str) -> str:
+    return f"(WITH {orders_cte(run_time, day)} SELECT count(*) FROM silver_orders)"
+
+
+REPLACE_LOAD_DATE_SQL = " UNION ALL ".join(
+    f"SELECT {day} AS load_date, CAST({_slice_count(day, a)} AS BIGINT) AS rows"
+    for day, a in (("DATE '2026-06-28'", "TIMESTAMP '2026-06-28 06:00:00'"),
+                   ("DATE '2026-06-29'", A),
+                   ("DATE '2026-06-30'", "TIMESTAMP '2026-06-30 06:00:00'")))
+
+REFERENCE_SQL.update({
+    "daily_refresh": DAILY_REFRESH_SQL,
+    "order_refresh_4h": ORDER_REFRESH_4H_SQL,
+    "weekly_dimension_refresh": WEEKLY_DIMENSION_REFRESH_SQL,
+    "publish_gold_dimensions": PUBLISH_GOLD_DIMENSIONS_SQL,
+    "replace_load_date": REPLACE_LOAD_DATE_SQL,
+})
