@@ -229,6 +229,27 @@ class Warehouse:
                         self.path("gold", "kpi_fulfilment_rate"))
         sinks.overwrite(dims.dim_date(self.spark), self.path("gold", "dim_date"))
 
+    def reporting_tables(self, params: RunParams) -> dict[str, DataFrame]:
+        """The reporting tables as written by this run (facts: slice L; stock fact: every day)."""
+        return {
+            "dim_customer": self.dim("customer"), "dim_product": self.dim("product"),
+            "dim_carrier": self.dim("carrier"), "dim_warehouse": self.dim("warehouse"),
+            "dim_date": self.read("gold", "dim_date"),
+            "fact_shipments": self.slice(params, "gold", "fact_shipments"),
+            "fact_orders": self.slice(params, "gold", "fact_orders"),
+            "fact_inventory": self.read("gold", "fact_inventory"),
+            **{k: self.read("gold", k) for k in ("kpi_sla_compliance", "kpi_carrier_scorecard",
+                                                  "kpi_warehouse_stock", "kpi_fulfilment_rate")},
+        }
+
+    def check_constraints(self, params: RunParams) -> None:
+        """Write typed copies of the reporting tables and the count of rows breaking each constraint."""
+        tables = self.reporting_tables(params)
+        for name, df in tables.items():
+            sinks.overwrite(gold.conform(df, name), self.path("gold", "typed", name))
+        typed = {name: self.read("gold", "typed", name) for name in tables}
+        sinks.overwrite(gold.violations(typed), self.path("gold", "_constraint_violations"))
+
     def record_metrics(self, params: RunParams) -> None:
         raw = self.raw_landed("order_feed", params)
         om = orders.orders_run_metrics(raw, self.slice(params, "silver", "orders"), params)
@@ -275,6 +296,7 @@ class Warehouse:
             ("inventory", lambda: self.refresh_inventory(params)),
             ("facts", lambda: self.refresh_facts(params)),
             ("kpis", lambda: self.refresh_kpis(params)),
+            ("constraints", lambda: self.check_constraints(params)),
             ("metrics", lambda: self.record_metrics(params)),
         ]
 

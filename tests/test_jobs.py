@@ -84,3 +84,13 @@ def test_incremental_orders_equal_a_full_rebuild(spark, data_dir):
     fresh.ingest(early, tables=("order_feed",))
     fresh.refresh_orders(early)
     assert _rows(step.slice(early, "silver", "orders")) == _rows(fresh.slice(early, "silver", "orders"))
+
+
+def test_constraint_step_matches_the_query(spark, data_dir):
+    from freightlake import queries
+    base = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, fresh_folder(spark, "t-constraints"), base)
+    wh.daily_refresh(RunParams())
+    written = _rows(wh.read("gold", "_constraint_violations"))
+    assert written == _rows(queries.gold_constraint_violations(spark, base))
+    assert dict(wh.read("gold", "typed", "kpi_sla_compliance").dtypes)["total_deliveries"] == "int"
