@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.functions.parsing import epoch_seconds, parse_iso_timestamp
@@ -184,3 +184,33 @@ def orders_run_metrics(raw: DataFrame, orders: DataFrame, params: RunParams) ->
         (F.col("rows_valid") - F.col("rows_written")).alias("rows_deduplicated"),
         "rows_written", "rows_at_risk",
     )
+
+
+# Lifecycle position of each standard status; CANCELLED and DELIVERED are final.
+LIFECYCLE = {"PENDING": 1, "SHIPPED": 2, "IN_TRANSIT": 3, "DELIVERED": 4, "CANCELLED": 4}
+FINAL_STATUSES = ("DELIVERED", "CANCELLED")
+
+
+def status_transitions(events: DataFrame) -> DataFrame:
+    """Status changes of each order that run against the lifecycle.
+
+    ``events``: one row per order and parsed event time (see the deduplicated
+    order events) with the raw ``order_status``. Rows with no event time or an
+    unknown status are left out, since they cannot be placed. A change is
+    ``backward`` when it moves to an earlier lifecycle step and ``after_final``
+    when it leaves DELIVERED or CANCELLED. The window holds one order's
+    versions, a handful of rows.
+    """
+    pos = F.create_map(*[x for k, v in LIFECYCLE.items() for x in (F.lit(k), F.lit(v))])
+    std = standardise("order_status", ORDER_STATUS_VOCABULARY)
+    rows = (events.where(F.col("event_timestamp").isNotNull() & F.col("order_id").isNotNull())
+            .withColumn("status", std).where(F.col("status") != "UNKNOWN"))
+    w = Window.partitionBy("order_id").orderBy("event_timestamp")
+    rows = rows.withColumns({"from_status": F.lag("status").over(w), "from_time": F.lag("event_timestamp").over(w)})
+    changed = rows.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
+    kind = (F.when(F.col("from_status").isin(list(FINAL_STATUSES)), F.lit("after_final"))
+            .when(F.try_element_at(pos, F.col("status")) < F.try_element_at(pos, F.col("from_status")),
+                  F.lit("backward")))
+    return (changed.withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .select("order_id", "from_status", F.col("status").alias("to_status"), "from_time",
+                    F.col("event_timestamp").alias("to_time"), "kind"))

@@ -561,3 +561,17 @@ REFERENCE_SQL.update({
     "publish_gold_dimensions": PUBLISH_GOLD_DIMENSIONS_SQL,
     "replace_load_date": REPLACE_LOAD_DATE_SQL,
 })
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""WITH d AS ({DEDUPE_ORDER_EVENTS_SQL}),
+s AS (SELECT order_id, event_timestamp, {_std('order_status', _ORDER_VOCAB)} AS status FROM d
+      WHERE event_timestamp IS NOT NULL AND order_id IS NOT NULL),
+k AS (SELECT *, lag(status) OVER w AS from_status, lag(event_timestamp) OVER w AS from_time FROM s
+      WHERE status <> 'UNKNOWN' WINDOW w AS (PARTITION BY order_id ORDER BY event_timestamp)),
+p AS (SELECT *, CASE status WHEN 'PENDING' THEN 1 WHEN 'SHIPPED' THEN 2 WHEN 'IN_TRANSIT' THEN 3 ELSE 4 END AS tp,
+             CASE from_status WHEN 'PENDING' THEN 1 WHEN 'SHIPPED' THEN 2 WHEN 'IN_TRANSIT' THEN 3 ELSE 4 END AS fp
+      FROM k WHERE from_status IS NOT NULL AND from_status <> status)
+SELECT order_id, from_status, status AS to_status, from_time, event_timestamp AS to_time,
+       CASE WHEN from_status IN ('DELIVERED', 'CANCELLED') THEN 'after_final' ELSE 'backward' END AS kind
+FROM p WHERE from_status IN ('DELIVERED', 'CANCELLED') OR tp < fp"""
+
+REFERENCE_SQL["order_status_transitions"] = ORDER_STATUS_TRANSITIONS_SQL

@@ -348,3 +348,8 @@ def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def late_tracking_lines(spark: SparkSession, base: str) -> DataFrame:
     """Tracking lines landed more than a day after their event, per carrier and landing day."""
     return shipments.late_tracking_lines(_star(spark, base).raw_tracking)
+
+
+def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Order status changes that go backwards in the lifecycle or leave a final status."""
+    return order_plans.status_transitions(dedupe_order_events(spark, base))
