@@ -38,10 +38,6 @@ class Scd2Spec:
     choice_order: tuple[str, ...]
     columns: tuple[str, ...]
 
-    @property
-    def attributes(self) -> tuple[str, ...]:
-        return tuple(c for c in self.columns)
-
 
 CUSTOMER = Scd2Spec(
     entity="customer", key="customer_id", sk="customer_sk",
@@ -147,11 +143,6 @@ def scd2_apply(master: DataFrame, spec: Scd2Spec, existing: DataFrame | None = N
     return kept.unionByName(opened)
 
 
-def latest_batch_date(master: DataFrame) -> DataFrame:
-    """Earliest batch date among ``master`` runs, for the late-batch check."""
-    return master.agg(F.min(F.to_date("landed_at")).alias("first_batch_date"))
-
-
 def check_batch_order(spark: SparkSession, master: DataFrame, existing: DataFrame | None) -> None:
     """Refuse batches dated before the latest version start of the existing dimension."""
     if existing is None:

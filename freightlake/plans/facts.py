@@ -10,23 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.parsing import date_key
-from freightlake.params import RunParams
 from freightlake.plans.dimensions import current
 
-FACT_ORDER_COLUMNS = [
-    "order_id", "customer_sk", "product_sk", "warehouse_sk", "date_key", "quantity", "unit_price",
-    "order_value", "order_status_std", "sla_breach_flag", "load_date",
-]
 FACT_SHIPMENT_COLUMNS = [
     "shipment_id", "order_id", "carrier_id", "carrier_name", "carrier_type", "region",
     "customer_sk", "product_sk", "date_key", "event_type_std", "event_timestamp", "pickup_ts",
     "delivery_ts", "transit_days", "sla_breached", "load_date",
 ]
-FACT_INVENTORY_COLUMNS = [
-    "product_id", "warehouse_id", "product_sk", "warehouse_sk", "date_key", "stock_on_hand",
-    "reorder_threshold", "units_received", "units_dispatched", "net_movement",
-    "stock_vs_threshold", "below_reorder", "load_date",
-]
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, natural: str, sk: str) -> DataFrame:
@@ -100,8 +90,3 @@ def fact_inventory(stock: DataFrame, products: DataFrame, warehouses: DataFrame)
         (F.col("stock_on_hand") < F.col("reorder_threshold")).alias("below_reorder"),
         F.col("snapshot_date").alias("load_date"),
     )
-
-
-def slice_of(df: DataFrame, params: RunParams) -> DataFrame:
-    """Rows of one load date (a partition filter on a stored table)."""
-    return df.where(F.col("load_date") == params.load_date_col)

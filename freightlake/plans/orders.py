@@ -27,12 +27,6 @@ ORDER_SOURCE_COLUMNS = [
 MANDATORY_IDS = ["order_id", "customer_id", "product_id", "warehouse_id", "order_status"]
 TEXT_TIMES = ["order_placed_at", "expected_delivery", "event_timestamp"]
 
-SILVER_ORDER_COLUMNS = [
-    "order_id", "customer_id", "product_id", "warehouse_id", "order_status", "order_status_std",
-    "order_placed_at", "expected_delivery", "event_timestamp", "order_updated_at",
-    "quantity", "unit_price", "promo_code", "customer_segment", "load_date", "sla_breach_flag",
-]
-
 # After event time, cursor time and landing time, versions still tied are
 # ordered by these columns (each descending) so that reruns pick the same row.
 TIE_BREAK = ["_landing_run", "order_status", "customer_id", "product_id", "warehouse_id", "order_placed_at",

@@ -44,8 +44,3 @@ def read_landed(spark: SparkSession, base: str, name: str, as_of: dt.datetime |
     if as_of is None:
         return df
     return df.where(F.col("landed_at") <= ts_lit(as_of))
-
-
-def source_columns(df: DataFrame) -> list[str]:
-    """Columns of a landed frame without the landing columns."""
-    return [c for c in df.columns if c not in LANDING_COLUMNS]
