@@ -10,7 +10,8 @@ Layout under the warehouse root (all Parquet):
     silver/dim_carrier, silver/dim_warehouse              overwritten
     gold/fact_*                                           partitioned by load_date
     gold/kpi_*, gold/dim_*                                overwritten
-    state/dim_versions, state/watermarks, state/run_metrics
+    state/dim_versions, state/order_state, state/order_log, state/order_rejects,
+    state/watermarks, state/run_metrics (counts observed while the slices are written)
 
 Every step is idempotent, so a job that stopped part way is restarted by
 running it again with the same load date and run time: raw runs already in
@@ -25,7 +26,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -184,19 +185,46 @@ class Warehouse:
                    else self.raw_landed("order_feed", params).where(F.lit(False)))
         return self.spark.read.parquet(current), rejects
 
+    def _save_metrics(self, name: str, values: dict, params: RunParams) -> None:
+        row = self.spark.createDataFrame([values]).withColumns(
+            {"load_date": params.load_date_col, "run_time": params.run_time_col})
+        sinks.replace_slice(row, self.path("state", "run_metrics", name), "load_date", params.load_date.isoformat())
+
     def refresh_orders(self, params: RunParams) -> None:
+        """Cleansed orders, at-risk orders and rejects for L; run counts observed while writing."""
         newest, rejected = self.order_state(params)
         d = params.load_date.isoformat()
-        sinks.replace_slice(orders.standardise_orders(newest, params), self.path("silver", "orders"), "load_date", d)
+        written = Observation("orders_written")
+        silver = orders.standardise_orders(newest, params).observe(
+            written, F.count(F.lit(1)).alias("rows_written"), F.count_if("sla_breach_flag").alias("rows_at_risk"))
+        sinks.replace_slice(silver, self.path("silver", "orders"), "load_date", d)
         sinks.replace_slice(self.read("silver", "orders").where(F.col("load_date") == d)
                             .transform(lambda o: orders.at_risk_orders(o, params)),
                             self.path("silver", "orders_at_risk"), "load_date", d)
-        rejects = orders.quarantine_rows(rejected, params).withColumn("load_date", params.load_date_col)
+        rejected_obs = Observation("orders_rejected")
+        rejects = (orders.quarantine_rows(rejected, params).withColumn("load_date", params.load_date_col)
+                   .observe(rejected_obs, F.count(F.lit(1)).alias("rows_rejected")))
         sinks.replace_slice(rejects, self.path("silver", "_quarantine", "orders"), "load_date", d)
+        m = {**written.get, **rejected_obs.get}
+        rows_read = self.raw_landed("order_feed", params).count()
+        valid = rows_read - m["rows_rejected"]
+        self._save_metrics("orders", {
+            "rows_read": rows_read, "rows_valid": valid, "rows_rejected": m["rows_rejected"],
+            "rows_deduplicated": valid - m["rows_written"], "rows_written": m["rows_written"],
+            "rows_at_risk": m["rows_at_risk"]}, params)
 
     def refresh_shipments(self, params: RunParams) -> None:
+        """Cleansed shipment events for L; run counts observed while writing."""
         out = shipments.silver_shipments(self.raw_landed("tracking_events", params), self.dim("carrier"), params)
+        typ = F.col("event_type_std")
+        obs = Observation("shipments_written")
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows_written"),
+                          F.count_if(typ == shipments.DELIVERED).alias("delivered_rows"),
+                          F.count_if((typ == shipments.DELIVERED) & F.col("sla_breached")).alias("breached_rows"),
+                          F.count_if(typ == "UNKNOWN").alias("unknown_type_rows"))
         sinks.replace_slice(out, self.path("silver", "shipments"), "load_date", params.load_date.isoformat())
+        m = obs.get
+        self._save_metrics("shipments", {"rows_read": m["rows_written"], **m}, params)
 
     def refresh_inventory(self, params: RunParams) -> None:
         out = inventory.silver_inventory(self.raw_landed("stock_snapshots", params), params)
@@ -250,15 +278,9 @@ class Warehouse:
         typed = {name: self.read("gold", "typed", name) for name in tables}
         sinks.overwrite(gold.violations(typed), self.path("gold", "_constraint_violations"))
 
-    def record_metrics(self, params: RunParams) -> None:
-        raw = self.raw_landed("order_feed", params)
-        om = orders.orders_run_metrics(raw, self.slice(params, "silver", "orders"), params)
-        sm = shipments.shipments_run_metrics(self.slice(params, "silver", "shipments"))
-        stamp = {"load_date": params.load_date_col, "run_time": params.run_time_col}
-        sinks.replace_slice(om.withColumns(stamp), self.path("state", "run_metrics", "orders"), "load_date",
-                            params.load_date.isoformat())
-        sinks.replace_slice(sm.withColumns(stamp), self.path("state", "run_metrics", "shipments"), "load_date",
-                            params.load_date.isoformat())
+    def run_metrics(self, name: str, params: RunParams) -> DataFrame:
+        """Counts recorded by the ``orders`` or ``shipments`` step for load date L."""
+        return self.slice(params, "state", "run_metrics", name)
 
     # Counts --------------------------------------------------------------
     def rows_written(self, params: RunParams, tables: list[str]) -> DataFrame:
@@ -297,7 +319,6 @@ class Warehouse:
             ("facts", lambda: self.refresh_facts(params)),
             ("kpis", lambda: self.refresh_kpis(params)),
             ("constraints", lambda: self.check_constraints(params)),
-            ("metrics", lambda: self.record_metrics(params)),
         ]
 
     def daily_refresh(self, params: RunParams) -> DataFrame:

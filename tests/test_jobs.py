@@ -94,3 +94,18 @@ def test_constraint_step_matches_the_query(spark, data_dir):
     written = _rows(wh.read("gold", "_constraint_violations"))
     assert written == _rows(queries.gold_constraint_violations(spark, base))
     assert dict(wh.read("gold", "typed", "kpi_sla_compliance").dtypes)["total_deliveries"] == "int"
+
+
+def test_observed_run_metrics_equal_the_metric_queries(spark, data_dir):
+    from freightlake import queries
+    base = f"{data_dir}/sf0.001"
+    params = RunParams()
+    wh = Warehouse(spark, fresh_folder(spark, "t-metrics"), base)
+    wh.ingest(params)
+    wh.refresh_dimensions(params)
+    wh.refresh_orders(params)
+    wh.refresh_shipments(params)
+    for name, query in (("orders", queries.orders_run_metrics), ("shipments", queries.shipments_run_metrics)):
+        want = query(spark, base)
+        got = wh.run_metrics(name, params).select(*want.columns)
+        assert _rows(got) == _rows(want), name
