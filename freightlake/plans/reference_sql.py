@@ -575,3 +575,70 @@ SELECT order_id, from_status, status AS to_status, from_time, event_timestamp AS
 FROM p WHERE from_status IN ('DELIVERED', 'CANCELLED') OR tp < fp"""
 
 REFERENCE_SQL["order_status_transitions"] = ORDER_STATUS_TRANSITIONS_SQL
+
+
+def _gold_sources() -> dict[str, str]:
+    """Each reporting table's rows under its declared column names; a surrogate key reads 1 when
+    the lookup finds a row and NULL when it misses, which is all its constraints depend on."""
+    return {
+        "dim_customer": "SELECT 1 AS customer_sk, customer_id, customer_name, email, city, loyalty_tier, start_date, "
+                        "end_date, end_date IS NULL AS is_current FROM cust_dim",
+        "dim_product": "SELECT 1 AS product_sk, product_id, product_name, category, sub_category, unit_price, "
+                       "start_date, end_date, end_date IS NULL AS is_current FROM prod_dim",
+        "dim_carrier": "SELECT * FROM dim_carrier",
+        "dim_warehouse": "SELECT 1 AS warehouse_sk, * FROM dim_wh",
+        "dim_date": "SELECT date_key, full_date, year(full_date) AS year, quarter(full_date) AS quarter, "
+                    "month(full_date) AS month, strftime(full_date, '%B') AS month_name, "
+                    "weekofyear(full_date) AS week, day_of_week, dayofweek(full_date) IN (0, 6) AS is_weekend FROM cal",
+        "fact_shipments": "SELECT s.*, CASE WHEN cu.customer_id IS NOT NULL THEN 1 END AS customer_sk, "
+                          "CASE WHEN p.product_id IS NOT NULL THEN 1 END AS product_sk, "
+                          "CAST(strftime(s.event_timestamp, '%Y%m%d') AS INTEGER) AS date_key "
+                          "FROM silver_shipments s LEFT JOIN silver_orders o ON s.order_id = o.order_id "
+                          "LEFT JOIN cust_current cu ON o.customer_id = cu.customer_id "
+                          "LEFT JOIN prod_current p ON o.product_id = p.product_id",
+        "fact_orders": "SELECT f.*, CASE WHEN cu.customer_id IS NOT NULL THEN 1 END AS customer_sk, "
+                       "CASE WHEN p.product_id IS NOT NULL THEN 1 END AS product_sk, "
+                       f"CASE WHEN f.has_wh THEN 1 END AS warehouse_sk, {L} AS load_date FROM fo f "
+                       "LEFT JOIN cust_current cu ON f.customer_id = cu.customer_id "
+                       "LEFT JOIN prod_current p ON f.product_id = p.product_id",
+        "fact_inventory": "SELECT *, CASE WHEN has_product THEN 1 END AS product_sk, "
+                          "CASE WHEN has_wh THEN 1 END AS warehouse_sk FROM fi_full",
+        "kpi_sla_compliance": "SELECT * FROM kpi",
+        "kpi_carrier_scorecard": "SELECT * FROM scorecard",
+        "kpi_warehouse_stock": "SELECT warehouse_name, region, category, sum(stock_on_hand) AS total_stock, "
+                               "sum(reorder_threshold) AS total_threshold, "
+                               "count(*) FILTER (WHERE below_reorder) AS sku_below_reorder "
+                               f"FROM fi_full WHERE load_date = {D} GROUP BY warehouse_name, region, category",
+        "kpi_fulfilment_rate": "SELECT * FROM kpi_fulfilment",
+    }
+
+
+def _gold_constraint_sql() -> str:
+    from freightlake.plans.gold import GOLD_TABLES, PRIMARY_KEYS
+    parts = []
+    for table, cols in GOLD_TABLES.items():
+        src = f"({_gold_sources()[table]})"
+        for c in cols:
+            if c.not_null:
+                parts.append(f"SELECT '{table}' AS table_name, '{c.name}' AS column_name, 'not_null' AS rule, "
+                             f"CAST(count(*) FILTER (WHERE {c.name} IS NULL) AS BIGINT) AS violations FROM {src}")
+            if c.max_length is not None:
+                parts.append(f"SELECT '{table}', '{c.name}', 'max_length', "
+                             f"CAST(count(*) FILTER (WHERE length({c.name}) > {c.max_length}) AS BIGINT) FROM {src}")
+        if table in PRIMARY_KEYS:
+            k = PRIMARY_KEYS[table]
+            parts.append(f"SELECT '{table}', '{k}', 'primary_key', CAST(coalesce(sum(n) FILTER (WHERE {k} IS NULL OR n > 1), 0) "
+                         f"AS BIGINT) FROM (SELECT {k}, count(*) AS n FROM {src} GROUP BY {k})")
+    fi_full = """fi_full AS (
+  SELECT i.product_id, i.warehouse_id, CAST(strftime(i.snapshot_date, '%Y%m%d') AS INTEGER) AS date_key,
+         i.stock_on_hand, i.reorder_threshold, i.units_received, i.units_dispatched,
+         i.units_received - i.units_dispatched AS net_movement, i.stock_on_hand - i.reorder_threshold AS stock_vs_threshold,
+         i.stock_on_hand < i.reorder_threshold AS below_reorder, i.snapshot_date AS load_date,
+         p.product_id IS NOT NULL AS has_product, p.category, w.warehouse_id IS NOT NULL AS has_wh, w.warehouse_name, w.region
+  FROM silver_inventory i LEFT JOIN prod_current p ON i.product_id = p.product_id
+  LEFT JOIN dim_wh w ON i.warehouse_id = w.warehouse_id)"""
+    return f"WITH {KPI_FULFILMENT_CTE}, {SCORECARD_CTE}, {INVENTORY_CTE}, {fi_full}\n" + "\nUNION ALL ".join(parts)
+
+
+GOLD_CONSTRAINT_VIOLATIONS_SQL = _gold_constraint_sql()
+REFERENCE_SQL["gold_constraint_violations"] = GOLD_CONSTRAINT_VIOLATIONS_SQL
