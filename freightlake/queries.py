@@ -11,15 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlake.functions.parsing import parse_iso_timestamp
 from freightlake.functions.vocab import EVENT_TYPE_VOCABULARY, ORDER_STATUS_VOCABULARY, standardise
+from freightlake.operators import sinks
 from freightlake.operators.dedupe import merge_copies
-from freightlake.params import RunParams
+from freightlake.params import DEFAULT_WATERMARK, RunParams
+from freightlake.plans import bronze, gold, inventory, kpis, reports, shipments
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
-from freightlake.plans import reports, shipments
-from freightlake.operators import sinks
-from freightlake.params import DEFAULT_WATERMARK
-from freightlake.plans import bronze, gold
 from freightlake.plans.jobs import Warehouse
 from freightlake.plans.star import StarBuild
 from freightlake.session import fresh_folder
@@ -77,7 +76,6 @@ def silver_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_order_events(spark: SparkSession, base: str) -> DataFrame:
     """The order feed reduced to one row per order and parsed event time, with copy counts."""
-    from freightlake.functions.parsing import parse_iso_timestamp
     raw = _star(spark, base).raw_orders.withColumn("event_timestamp", parse_iso_timestamp("event_timestamp"))
     return merge_copies(raw, ["order_id", "event_timestamp"], ["order_updated_at", "landed_at", "landing_run"],
                         ["order_status", "order_updated_at", "landing_run"], "rows_merged")
@@ -222,8 +220,7 @@ def carrier_zone_performance(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_sla_compliance(spark: SparkSession, base: str) -> DataFrame:
     """SLA compliance per carrier and day."""
-    from freightlake.plans.kpis import daily_sla_compliance as daily
-    return daily(_star(spark, base).shipment_lines)
+    return kpis.daily_sla_compliance(_star(spark, base).shipment_lines)
 
 
 
@@ -341,8 +338,7 @@ def replace_load_date(spark: SparkSession, base: str) -> DataFrame:
 
 def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Latest stock rows whose stock on hand or opening does not reconcile."""
-    from freightlake.plans.inventory import latest_stock_rows, stock_reconciliation as reconcile
-    return reconcile(latest_stock_rows(_star(spark, base).landed(landed.STOCK_SNAPSHOTS)))
+    return inventory.stock_reconciliation(inventory.latest_stock_rows(_star(spark, base).landed(landed.STOCK_SNAPSHOTS)))
 
 
 def late_tracking_lines(spark: SparkSession, base: str) -> DataFrame:
