@@ -167,13 +167,24 @@ def dim_carrier_scd1(extract: DataFrame, params: RunParams) -> DataFrame:
 WAREHOUSE_COLUMNS = ["warehouse_id", "warehouse_name", "city", "region", "country", "is_active"]
 
 
-def dim_warehouse(register: DataFrame) -> DataFrame:
-    """Latest version of each warehouse (NULL time loses) with a surrogate key."""
+def dim_warehouse(register: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Latest version of each warehouse (NULL time loses) with a surrogate key.
+
+    With ``existing`` (the previous dimension), warehouses keep their keys and
+    only new ids get new ones, numbered after the keys already issued, so a
+    key never changes hands.
+    """
     # Versions sharing the latest time are ordered by their attributes, so the pick is repeatable.
     order = ["updated_at", "warehouse_name", "city", "region", "country", "is_active"]
     latest = latest_per_key(register, ["warehouse_id"], order).select(*WAREHOUSE_COLUMNS)
-    keyed = assign_surrogate_keys(latest, "warehouse_id", [], "warehouse_sk")
-    return keyed.select("warehouse_sk", *WAREHOUSE_COLUMNS)
+    if existing is None:
+        keyed = assign_surrogate_keys(latest, "warehouse_id", [], "warehouse_sk")
+        return keyed.select("warehouse_sk", *WAREHOUSE_COLUMNS)
+    known = latest.join(existing.select("warehouse_id", "warehouse_sk"), "warehouse_id", "left")
+    kept = known.where(F.col("warehouse_sk").isNotNull())
+    new = assign_surrogate_keys(known.where(F.col("warehouse_sk").isNull()).drop("warehouse_sk"),
+                                "warehouse_id", [], "warehouse_sk", existing)
+    return kept.select("warehouse_sk", *WAREHOUSE_COLUMNS).unionByName(new.select("warehouse_sk", *WAREHOUSE_COLUMNS))
 
 
 CALENDAR_START = dt.date(2020, 1, 1)

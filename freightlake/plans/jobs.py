@@ -7,7 +7,8 @@ Layout under the warehouse root (all Parquet):
     silver/orders, silver/orders_at_risk, silver/_quarantine/orders,
     silver/shipments, silver/inventory                    partitioned by load_date
     silver/dim_customer/v…, silver/dim_product/v…         one folder per dimension version
-    silver/dim_carrier, silver/dim_warehouse              overwritten
+    silver/dim_warehouse/v…                               versions; issued keys are kept
+    silver/dim_carrier                                    overwritten
     gold/fact_*                                           partitioned by load_date
     gold/kpi_*, gold/dim_*                                overwritten
     state/dim_versions, state/order_state, state/order_log, state/order_rejects,
@@ -82,11 +83,13 @@ class Warehouse:
     def _versions(self) -> DataFrame | None:
         return sinks.read_if_exists(self.spark, self.path("state", "dim_versions"), VERSION_SCHEMA)
 
-    def current_dim(self, spec: dims.Scd2Spec) -> DataFrame | None:
+    def current_dim(self, spec: dims.Scd2Spec | str) -> DataFrame | None:
+        """The latest written version of a versioned dimension (customer, product or warehouse)."""
+        entity = spec if isinstance(spec, str) else spec.entity
         versions = self._versions()
         if versions is None:
             return None
-        latest = (versions.where(F.col("entity") == spec.entity)
+        latest = (versions.where(F.col("entity") == entity)
                   .orderBy(F.col("version").desc()).select("version", "path").limit(1).collect())
         if not latest:
             return None
@@ -115,16 +118,25 @@ class Warehouse:
     def refresh_dimensions(self, params: RunParams) -> None:
         carriers = dims.dim_carrier_scd1(self.raw_landed("carrier_extract", params), params)
         sinks.overwrite(carriers, self.path("silver", "dim_carrier"))
-        register = landed.read_table(self.spark, self.landing, landed.WAREHOUSE_LIST)
-        sinks.overwrite(dims.dim_warehouse(register), self.path("silver", "dim_warehouse"))
+        self.refresh_warehouses()
         for spec in (dims.CUSTOMER, dims.PRODUCT):
             self.apply_master_batches(spec, params)
 
+    def refresh_warehouses(self) -> None:
+        """Write the next warehouse dimension as a new version, keeping issued keys."""
+        versions = self._versions()
+        mine = versions.where(F.col("entity") == "warehouse") if versions is not None else None
+        version_no = (mine.agg(F.max("version")).first()[0] or 0) if mine is not None else 0
+        register = landed.read_table(self.spark, self.landing, landed.WAREHOUSE_LIST)
+        nxt = dims.dim_warehouse(register, self.current_dim("warehouse"))
+        target = self.path("silver", "dim_warehouse", f"v{version_no + 1:06d}-{uuid.uuid4().hex[:8]}")
+        sinks.overwrite(nxt, target)
+        self.spark.createDataFrame([("warehouse", version_no + 1, target, None)], VERSION_SCHEMA).write.mode(
+            "append").parquet(self.path("state", "dim_versions"))
+
     def dim(self, name: str) -> DataFrame:
-        if name == "customer":
-            return self.current_dim(dims.CUSTOMER)
-        if name == "product":
-            return self.current_dim(dims.PRODUCT)
+        if name in ("customer", "product", "warehouse"):
+            return self.current_dim(name)
         return self.read("silver", f"dim_{name}")
 
     # Cleansed layer ------------------------------------------------------

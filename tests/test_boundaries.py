@@ -252,3 +252,17 @@ def test_watermark_excludes_the_mark_and_stays_when_nothing_new(spark, tmp_path)
     assert rows.count() == 1 and mark == since + dt.timedelta(seconds=1)
     rows2, mark2 = extract_increment(spark, df, "t", store, "x", since)
     assert rows2.count() == 0 and mark2 == mark
+
+
+def test_warehouse_keys_are_kept_across_runs(spark):
+    cols = "warehouse_id string, warehouse_name string, city string, region string, country string, " \
+           "is_active boolean, updated_at timestamp_ntz"
+    first = spark.createDataFrame([("WH-B", "B", "b", "N", "X", True, dt.datetime(2026, 1, 1))], cols)
+    d1 = dims.dim_warehouse(first)
+    d1 = spark.createDataFrame(d1.collect(), d1.schema)
+    second = first.unionByName(spark.createDataFrame(
+        [("WH-A", "A", "a", "S", "X", True, dt.datetime(2026, 2, 1)),
+         ("WH-B", "B2", "b", "N", "X", False, dt.datetime(2026, 3, 1))], cols))
+    d2 = {r.warehouse_id: r for r in dims.dim_warehouse(second, d1).collect()}
+    assert d2["WH-B"].warehouse_sk == d1.collect()[0].warehouse_sk and d2["WH-B"].warehouse_name == "B2"
+    assert d2["WH-A"].warehouse_sk != d2["WH-B"].warehouse_sk
