@@ -46,3 +46,29 @@ def test_read_source_picks_format(spark, tmp_path):
     assert rows["S1"].location == "Dock, 4" and rows["S1"].carrier_zone is None
     assert rows["S1"].landing_run == "trk-1"
     assert rows["S2"].order_id is None and rows["S2"].event_type == " DEL" and rows["S2"].carrier_zone == "Z1"
+
+
+def test_tolerant_read_splits_good_and_bad_lines(spark, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    # Made-up tracking file: the third data line has one field too many.
+    (folder / "a.csv").write_text(
+        "shipment_id,order_id,carrier_id,event_type,event_timestamp,location,carrier_zone\n"
+        'S1,O1,K1,DEL,2026-06-01 10:00:00,"Dock ""7""",Z1\n'
+        "S2,O2,K1,PICKUP,2026-06-01 11:00:00,,\n"
+        "S3,O3,K2,DEL,2026-06-01 12:00:00,,,extra\n")
+    good, bad = files.read_csv_tolerant(spark, str(folder), schemas.TRACKING_LINE, str(tmp_path / "staging"))
+    rows = {r.shipment_id: r for r in good.collect()}
+    assert set(rows) == {"S1", "S2"} and rows["S1"].location == 'Dock "7"' and rows["S2"].location is None
+    assert [r.raw_line for r in bad.collect()] == ["S3,O3,K2,DEL,2026-06-01 12:00:00,,,extra"]
+
+
+def test_drift_report_finds_first_filled_run(spark):
+    from freightlake.operators.drift import drift_report
+    runs = spark.createDataFrame(
+        [("r1", "a", None), ("r1", "b", None), ("r2", "c", None), ("r3", "d", "x"), ("r3", "e", "y"), ("r4", "f", None)],
+        "landing_run string, id string, promo string")
+    order = spark.createDataFrame([(f"r{i}", dt.datetime(2026, 1, i)) for i in range(1, 5)],
+                                  "landing_run string, landed_at timestamp_ntz")
+    got = [tuple(r) for r in drift_report(runs, order, "orders").collect()]
+    assert got == [("orders", "promo", "r3", "added", False, 2)]
