@@ -72,3 +72,27 @@ def test_drift_report_finds_first_filled_run(spark):
                                   "landing_run string, landed_at timestamp_ntz")
     got = [tuple(r) for r in drift_report(runs, order, "orders").collect()]
     assert got == [("orders", "promo", "r3", "added", False, 2)]
+
+
+def test_json_pages_with_absent_fields_and_empty_pages(spark, tmp_path):
+    run = tmp_path / "pages" / "landing_run=ord-1"
+    run.mkdir(parents=True)
+    # Made-up page documents: one record lacks most fields, one page is empty.
+    pages = [{"page": 1, "records": [_record(1), {"order_id": "O9", "promo_code": None}]},
+             {"page": 2, "records": []}]
+    (run / "p.json").write_text("\n".join(json.dumps(p) for p in pages) + "\n")
+    rows = {r.order_id: r for r in files.read_json_pages(spark, str(tmp_path / "pages"), schemas.ORDER_RECORD).collect()}
+    assert set(rows) == {"O1", "O9"}
+    assert rows["O9"].quantity is None and rows["O9"].landing_run == "ord-1"
+
+
+def test_retyped_column_is_refused(spark, tmp_path):
+    from freightlake.operators import sinks
+    path = str(tmp_path / "raw")
+    sinks.append_runs(spark, spark.createDataFrame([(1, "r1")], "q int, run string"), path, ["run"])
+    try:
+        sinks.append_runs(spark, spark.createDataFrame([("1", "r2")], "q string, run string"), path, ["run"])
+        raise AssertionError("retyped column accepted")
+    except sinks.SchemaRefused:
+        pass
+    assert spark.read.parquet(path).count() == 1
