@@ -109,3 +109,19 @@ def test_observed_run_metrics_equal_the_metric_queries(spark, data_dir):
         want = query(spark, base)
         got = wh.run_metrics(name, params).select(*want.columns)
         assert _rows(got) == _rows(want), name
+
+
+def test_raw_layer_refuses_changed_columns_and_logs_nothing(spark, data_dir):
+    import pytest
+    from freightlake.operators.sinks import SchemaRefused
+    from freightlake.sources import landed
+    base = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, fresh_folder(spark, "t-refuse"), base)
+    early = RunParams(load_date=dt.date(2026, 2, 1))
+    wh.ingest(early, tables=("carrier_extract",))
+    before_rows, before_log = wh.raw.table("carrier_master").count(), wh.raw.audit_log().count()
+    later = landed.read_landed(spark, base, "carrier_extract", RunParams().run_time).withColumn("extra", F.lit("x"))
+    with pytest.raises(SchemaRefused):
+        wh.raw.ingest(later, "carrier_master")
+    assert wh.raw.table("carrier_master").count() == before_rows
+    assert wh.raw.audit_log().count() == before_log
