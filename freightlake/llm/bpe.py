@@ -27,6 +27,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlake.llm.tables import unused
+
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern of the rank files. ``\\s`` is spelled out, because libraries differ on control characters.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -56,19 +58,20 @@ class PerfectHash:
     """Minimal perfect hash by displacement: n keys fill the slots 0 to n - 1.
 
     Keys are dealt into small buckets. From the largest bucket on, each looks for
-    a displacement that sends its keys to free slots.
+    a displacement that sends its keys to free slots. Buckets of one key come last
+    and simply name one of the slots left, as a negative number.
     """
 
     def __init__(self, keys: list[bytes]) -> None:
         self.n = len(keys)
-        self.buckets = max(1, self.n // 4)
-        self.shift = np.zeros(self.buckets, dtype=np.int64)
+        self.buckets = max(1, self.n // 2)
+        self.shift = [0] * self.buckets
         dealt: dict[int, list[int]] = {}
         for key in keys:
             value = _hash(key)
             dealt.setdefault(value % self.buckets, []).append(value)
         taken = bytearray(self.n)
-        for bucket, values in sorted(dealt.items(), key=lambda x: -len(x[1])):
+        for bucket, values in sorted(((b, v) for b, v in dealt.items() if len(v) > 1), key=lambda x: -len(x[1])):
             shift = 0
             while True:
                 slots = {self._slot(v, shift) for v in values}
@@ -78,9 +81,13 @@ class PerfectHash:
             self.shift[bucket] = shift
             for s in slots:
                 taken[s] = 1
-        self.shift = self.shift.tolist()
+        left = (s for s in range(self.n) if not taken[s])
+        for bucket in (b for b, v in dealt.items() if len(v) == 1):
+            self.shift[bucket] = -1 - next(left)
 
     def _slot(self, value: int, shift: int) -> int:
+        if shift < 0:
+            return -1 - shift
         x = (value ^ (shift * 0x9E3779B97F4A7C15)) & 0xFFFFFFFFFFFFFFFF
         x = ((x ^ (x >> 31)) * 0xBF58476D1CE4E5B9) & 0xFFFFFFFFFFFFFFFF
         return (x ^ (x >> 29)) % self.n
@@ -142,7 +149,8 @@ class _Task:
     def __init__(self, name: str) -> None:
         with open(SparkFiles.get(name), "rb") as lines:
             self.encoder = Encoder([(base64.b64decode(a), int(b)) for a, b in map(bytes.split, lines)])
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.digits = {i: str(i) for i in self.encoder.tokens}
 
     @classmethod
     def get(cls, name: str) -> _Task:
@@ -153,12 +161,15 @@ class _Task:
     def ids(self, text: str) -> list[int]:
         pieces, known = pre_tokens(text), self.known
         for piece in set(pieces).difference(known):
-            known[piece] = self.encoder.encode(piece.encode())
+            known[piece] = tuple(self.encoder.encode(piece.encode()))
         out = list(chain.from_iterable(map(known.__getitem__, pieces)))
         if len(known) > REMEMBERED:
             self.known = {}
         return out
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.encoder.tokens.__getitem__, ids))
+
 
 def _ship(spark: SparkSession, ranks: str) -> str:
     """Give the rank file to every executor; returns its name there."""
@@ -185,9 +196,9 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids", out: str = "decoded
     name, at = _ship(encoded.sparkSession, ranks), encoded.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _Task.get(name).encoder.tokens
+        task = _Task.get(name)
         for batch in batches:
-            column = [None if x is None else b"".join(map(tokens.__getitem__, x)) for x in batch.column(at).to_pylist()]
+            column = [None if x is None else task.decode(x) for x in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(column, pa.binary())], names=[*batch.schema.names, out])
 
     return encoded.mapInArrow(run, encoded.select("*", F.lit(b"").alias(out)).schema)
@@ -199,15 +210,24 @@ def token_report(spark: SparkSession, folder: str, ranks: str | None = None) ->
     ``ranks`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(documents, ranks).drop("text"), ranks)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    name = _ship(spark, ranks)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = _Task.get(name)
+        for batch in batches:
+            rows = []
+            for text in batch.column(1):
+                ids = task.ids(text.as_py() or "")
+                listed = ",".join(map(task.digits.__getitem__, ids)).encode()
+                rows.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(task.decode(ids)).hexdigest()))
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string()), strict=True)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def add_tokens(documents: DataFrame, ranks: str) -> DataFrame:
     """The documents with their token ids in a column ``tokens``, or ``tokens_`` if that name is taken."""
-    from freightlake.llm.tables import unused
-
     return encode(documents, ranks, unused(documents, "tokens"))
