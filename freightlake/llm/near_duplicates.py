@@ -14,12 +14,15 @@ empty set and no link.
    the least one, which brings similar documents together.
 4. The matrix of shingles and groups tells which other groups a set could have
    links in. The sets of the smaller group visit the larger one.
-5. A group keeps the union of its members' shingles. A visitor that shares less
+5. At first only counts of shingles in 1,024 slots travel. Two sets cannot share
+   more than the sum of their lesser counts, and a set for which this rules out
+   every partner in a group does not go there.
+6. A group keeps the union of its members' shingles. A visitor that shares less
    than 0.9 of its own set with that union is turned away; for others the group
    is opened and the sets are compared. The search follows links from set to set
    and leaves out what is linked already, so a group of near copies costs one
    comparison per member, not one per pair.
-6. Connected components of the links are the classes of near copies.
+7. Connected components of the links are the classes of near copies.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ SHINGLE = 3
 PERCENT = 90
 #: Counters of the sketch, as a power of two; one byte each.
 SKETCH_BITS = 22
+#: Slots in which the shingles of a set are counted for a first bound.
+SLOTS = 1024
 _SHARE_BITS = 16
 
 
@@ -102,7 +107,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def describe(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """key, set size, two hashes of the whole set, and the first shingles in order, for rows of key and text."""
+    """doc_id, set size, two hashes of the whole set, counts by slot, and the first shingles in order."""
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +126,14 @@ def describe(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
                 place = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
                 head = value[place < np.repeat(first, size)]
                 offsets = np.concatenate([[0], np.cumsum(first)]).astype(np.int32)
+                slots = np.bincount(owner * SLOTS + (value % np.uint64(SLOTS)).astype(np.int64), minlength=len(block) * SLOTS)
+                slots = np.minimum(slots, 255).astype(np.uint8).reshape(-1, SLOTS)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, len(block)), pa.array(size, pa.int64()), _signed(sums[0]), _signed(sums[1]),
-                    pa.ListArray.from_arrays(pa.array(offsets), _signed(head))], names=["doc_id", "size", "a", "b", "head"])
+                    pa.array([x.tobytes() for x in slots], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(offsets), _signed(head))], names=["doc_id", "size", "a", "b", "slots", "head"])
 
-    return documents.mapInArrow(read, "doc_id long, size long, a long, b long, head array<long>")
+    return documents.mapInArrow(read, "doc_id long, size long, a long, b long, slots binary, head array<long>")
 
 
 def _visits(classes: DataFrame) -> DataFrame:
@@ -151,6 +159,36 @@ def _visits(classes: DataFrame) -> DataFrame:
     return stay.union(guests)
 
 
+def hopeful(size: np.ndarray, member: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which sets of a group may be linked to a member (or, for members, to any), by their counts in slots.
+
+    A count of 255 may stand for more, so it rules nothing out.
+    """
+    order = np.argsort(size, kind="stable")
+    ranked, full = size[order], (slots == 255).any(axis=1)
+    out = np.zeros(len(size), dtype=bool)
+    for i in range(len(size)):
+        if out[i]:
+            continue
+        low = np.searchsorted(ranked, -(-PERCENT * size[i] // 100))
+        high = np.searchsorted(ranked, 100 * size[i] // PERCENT, side="right")
+        near = order[low:high]
+        near = near[(near != i) & (member[near] | member[i])]
+        for at in range(0, len(near), 1024):
+            some = near[at:at + 1024]
+            most = np.minimum(slots[some], slots[i]).sum(axis=1, dtype=np.int64)
+            linked = some[full[some] | full[i] | (100 * most >= PERCENT * (size[some] + size[i] - most))]
+            if len(linked):
+                out[i] = out[linked] = True
+    return out
+
+
+def _screen(table: pa.Table) -> pa.Table:
+    slots = np.frombuffer(b"".join(table["slots"].to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
+    keep = hopeful(table["size"].to_numpy(), table["member"].to_numpy(), slots)
+    return table.select(["doc_id", "group", "member"]).filter(pa.array(keep))
+
+
 def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row with the whole set for each group that a document goes to."""
     for batch in batches:
@@ -169,6 +207,8 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that join the same sets as all links of a group would; visitors are not compared with each other."""
+    if len(sets) < 2 or not member.any():
+        return []
     union = np.unique(np.concatenate([s for s, m in zip(sets, member, strict=True) if m]))
     size = np.array([len(s) for s in sets])
     keep = [i for i, s in enumerate(sets) if member[i] or 100 * np.isin(s, union, assume_unique=True).sum() >= PERCENT * len(s)]
@@ -216,7 +256,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     rows = saved(describe(documents, shingle_ranks(documents)), "shingle-sets")
     classes = rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head"))
-    goes = _visits(classes).groupBy("doc_id").agg(F.collect_list(F.struct("group", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
+    visits = _visits(classes).join(rows.select("doc_id", "size", "slots"), "doc_id")
+    visits = visits.groupBy("group").applyInArrow(_screen, "doc_id long, group long, member boolean")
+    goes = visits.groupBy("doc_id").agg(F.collect_list(F.struct("group", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
     sets = documents.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
         _send, "group long, doc_id long, member boolean, shingles binary")
     linked = components(sets.groupBy("group").applyInArrow(_compare, "a long, b long"))

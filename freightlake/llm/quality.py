@@ -167,23 +167,26 @@ def estimates(points: DataFrame, vector: list[str]) -> DataFrame:
     return saved(current, "quality-estimates")
 
 
-def judge(measured: DataFrame, name: str) -> DataFrame:
-    """Replace the counts in column ``name`` by a struct that also has base_failed, distance and kept.
-
-    ``measured`` comes from :func:`measure` and needs lang and source; null and
-    empty names are one group. The table is written once, because the estimates
-    read it several times. A document without a group estimate is kept.
-    """
-    rows = saved(measured, "quality-measured")
+def group_estimates(measured: DataFrame, name: str) -> DataFrame:
+    """:func:`estimates` from the documents that pass the base rules; null and empty names are one group."""
     counts, vector = F.col(name), [f"v{i}" for i in range(len(FLOORS))]
     keys = [F.coalesce(F.col(x), F.lit("")).alias(x) for x in ("lang", "source")]
-    found = estimates(rows.filter(~base_failed(counts)).select(
+    return estimates(measured.filter(~base_failed(counts)).select(
         *keys, *[x.alias(v) for x, v in zip(_vector(counts), vector, strict=True)]), vector)
-    lang, source, estimate = (unused(rows, x) for x in ("group_lang", "group_source", "estimate"))
+
+
+def judge(measured: DataFrame, name: str, found: DataFrame) -> DataFrame:
+    """Replace the counts in column ``name`` by a struct that also has base_failed, distance and kept.
+
+    ``measured`` comes from :func:`measure` and ``found`` from
+    :func:`group_estimates`. A document without a group estimate is kept.
+    """
+    counts = F.col(name)
+    lang, source, estimate = (unused(measured, x) for x in ("group_lang", "group_source", "estimate"))
     found = found.select(F.col("lang").alias(lang), F.col("source").alias(source), F.col("estimate").alias(estimate))
-    points = [unused(rows, v) for v in vector]
-    out = rows.join(found, (keys[0] == F.col(lang)) & (keys[1] == F.col(source)), "left")
-    out = out.withColumns(dict(zip(points, _vector(counts), strict=True)))
+    points = [unused(measured, f"v{i}") for i in range(len(FLOORS))]
+    same = (F.coalesce("lang", F.lit("")) == F.col(lang)) & (F.coalesce("source", F.lit("")) == F.col(source))
+    out = measured.join(found, same, "left").withColumns(dict(zip(points, _vector(counts), strict=True)))
     distance = F.sqrt(_distance(points, estimate))
     return out.withColumn(name, F.struct(
         f"{name}.*", base_failed(counts).alias("base_failed"), distance.alias("distance"),
@@ -194,10 +197,13 @@ def judge(measured: DataFrame, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for every document of the ``documents`` table."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "source", "text")
-    return judge(measure(documents, "quality").drop("text"), "quality").select("doc_id", "quality.*")
+    measured = saved(measure(documents, "quality").drop("text"), "quality-measured")
+    return judge(measured, "quality", group_estimates(measured, "quality")).select("doc_id", "quality.*")
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass both the base rules and the outlier test, with their columns unchanged."""
     name = unused(documents, "quality")
-    return judge(measure(documents, name), name).filter(F.col(name)["kept"]).select(*documents.columns)
+    measured = measure(documents, name)  # counted again for the verdict, which takes less room than a copy of all texts
+    found = group_estimates(saved(measured.select("lang", "source", name), "quality-measured"), name)
+    return judge(measured, name, found).filter(F.col(name)["kept"]).select(*documents.columns)
