@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A strict ISO-8601 local date-time: date, a space or 'T', time, optional fraction.
-ISO_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+ISO_LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 

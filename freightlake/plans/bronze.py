@@ -99,10 +99,18 @@ class RawLayer:
         counts = audit.collect()
         if not counts:
             return 0
-        days = sorted({r["ingestion_timestamp"].date() for r in counts})
-        day = F.to_date("landed_at")
-        touched = landed.where(day.isin(days))
-        stamped = stamp_audit(touched, source_system).withColumn("landing_date", F.to_date("ingestion_timestamp"))
+        # Days are rewritten whole: every day with rows of a new run, and what is stored of runs that have left landing.
+        days = [r[0] for r in new.select(F.to_date("landed_at")).distinct().collect()]
+        stamped = stamp_audit(landed.where(F.to_date("landed_at").isin(days)), source_system)
+        stored = self.table(source_system) if log is not None else None
+        if stored is not None:
+            sinks.check_same_columns(self.spark, stamped, self.table_path(source_system), ignore=PARTITION_COLUMNS)
+            landed_runs = landed.select(F.col("landing_run").alias("pipeline_run_id")).distinct()
+            logged = done.select(F.col("landing_run").alias("pipeline_run_id"))
+            gone = (stored.where((F.col("source_system") == source_system) & F.to_date("ingestion_timestamp").isin(days))
+                    .join(landed_runs, "pipeline_run_id", "left_anti").join(logged, "pipeline_run_id", "left_semi"))
+            stamped = stamped.unionByName(gone)
+        stamped = stamped.withColumn("landing_date", F.to_date("ingestion_timestamp"))
         sinks.append_runs(self.spark, stamped, self.table_path(source_system), PARTITION_COLUMNS)
         self.spark.createDataFrame(counts, audit.schema).write.mode("append").parquet(self.audit_path)
         return sum(r["records_written"] for r in counts)

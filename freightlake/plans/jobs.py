@@ -192,7 +192,9 @@ class Warehouse:
         if current is None:
             raw = self.raw_landed("order_feed", params)
             return orders.newest_valid_versions(raw), raw.where(~orders.validity(raw))
-        rejects = sinks.read_if_exists(self.spark, rejects_path)
+        # A declared schema, because a feed without any reject leaves a folder without files.
+        kind = self.raw_landed("order_feed", params).withColumn("landing_date", F.to_date("landed_at")).schema
+        rejects = sinks.read_if_exists(self.spark, rejects_path, kind)
         rejects = (rejects.drop("landing_date").where(F.col("landed_at") <= a) if rejects is not None
                    else self.raw_landed("order_feed", params).where(F.lit(False)))
         return self.spark.read.parquet(current), rejects

@@ -102,7 +102,10 @@ def kpi_fulfilment_rate(fact_orders: DataFrame, warehouses: DataFrame) -> DataFr
         F.sum(hundredths("order_value")).alias("_value_h"),
     )
     rate_h = div_half_away(F.col("fulfilled_orders") * 10000, F.col("total_orders"))
-    at_risk_h = div_half_away(F.col("_value_h") * (F.lit(10000) - rate_h), F.lit(10000))
+    # Whole units first: the product of a large value and a rate would not fit in a long.
+    part = F.col("_value_h") % 10000
+    units = ((F.col("_value_h") - part).cast("decimal(38,0)") / 10000).cast("long")
+    at_risk_h = units * (F.lit(10000) - rate_h) + div_half_away(part * (F.lit(10000) - rate_h), F.lit(10000))
     return g.select(
         "year", "month", "region", "total_orders", "fulfilled_orders",
         from_hundredths("_value_h", 16).alias("total_order_value"),
