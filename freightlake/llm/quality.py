@@ -204,6 +204,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass both the base rules and the outlier test, with their columns unchanged."""
     name = unused(documents, "quality")
-    measured = measure(documents, name)  # counted again for the verdict, which takes less room than a copy of all texts
-    found = group_estimates(saved(measured.select("lang", "source", name), "quality-measured"), name)
+    # Written with the texts: a filter on counts that are not stored would be pushed into their array expressions.
+    measured = saved(measure(documents, name), "quality-measured")
+    found = group_estimates(measured, name)
     return judge(measured, name, found).filter(F.col(name)["kept"]).select(*documents.columns)
