@@ -14,7 +14,7 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     executor costs only the tasks that ran on it.
     """
     path = fresh_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
