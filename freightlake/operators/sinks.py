@@ -27,11 +27,15 @@ class SchemaRefused(ValueError):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a table (any file system Hadoop can reach)."""
+    """Whether ``path`` holds committed data (any file system Hadoop can reach).
+
+    A write that stopped before its commit leaves only names that begin with
+    ``_`` or ``.``; such a folder counts as absent, so the write can be repeated.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs.exists(hpath) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(hpath))
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -108,8 +112,8 @@ def evolve(*frames: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a written table with partition discovery rooted at ``path``."""
-    reader = spark.read.option("basePath", path)
+    """Read a written table with partition discovery rooted at ``path``, and all columns that any slice has."""
+    reader = spark.read.option("basePath", path).option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)

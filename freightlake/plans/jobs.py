@@ -123,12 +123,15 @@ class Warehouse:
             self.apply_master_batches(spec, params)
 
     def refresh_warehouses(self) -> None:
-        """Write the next warehouse dimension as a new version, keeping issued keys."""
+        """Write the next warehouse dimension as a new version, keeping issued keys; nothing if no row changed."""
         versions = self._versions()
         mine = versions.where(F.col("entity") == "warehouse") if versions is not None else None
         version_no = (mine.agg(F.max("version")).first()[0] or 0) if mine is not None else 0
         register = landed.read_table(self.spark, self.landing, landed.WAREHOUSE_LIST)
-        nxt = dims.dim_warehouse(register, self.current_dim("warehouse"))
+        current = self.current_dim("warehouse")
+        nxt = dims.dim_warehouse(register, current)
+        if current is not None and nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+            return
         target = self.path("silver", "dim_warehouse", f"v{version_no + 1:06d}-{uuid.uuid4().hex[:8]}")
         sinks.overwrite(nxt, target)
         self.spark.createDataFrame([("warehouse", version_no + 1, target, None)], VERSION_SCHEMA).write.mode(
@@ -312,7 +315,7 @@ class Warehouse:
             "dim_date": lambda: self.read("gold", "dim_date"),
             "fact_orders": lambda: self.slice(params, "gold", "fact_orders"),
             "fact_shipments": lambda: self.slice(params, "gold", "fact_shipments"),
-            "fact_inventory": lambda: self.slice(params, "silver", "inventory"),
+            "fact_inventory": lambda: self.read("gold", "fact_inventory"),
             "kpi_sla_compliance": lambda: self.read("gold", "kpi_sla_compliance"),
             "kpi_carrier_scorecard": lambda: self.read("gold", "kpi_carrier_scorecard"),
             "kpi_warehouse_stock": lambda: self.read("gold", "kpi_warehouse_stock"),

@@ -8,7 +8,6 @@ into broadcasts at run time, from measured sizes, and splits skewed partitions.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,16 +39,12 @@ def build_session(master: str | None = None, app_name: str = "freightlake",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for materialised tables: ``spark.checkpoint.dir`` of the session.
 
-    On a cluster this must be set to shared storage. Only a local session
-    without the setting gets a fresh folder of its own, which is then recorded
-    as the session's checkpoint folder.
+    Without the setting it is a folder in the session's warehouse, which all
+    executors share as well; it is then recorded as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for materialised tables")
-        root = tempfile.mkdtemp(prefix="freightlake-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -34,8 +34,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one landed table."""
-    return spark.read.parquet(table_path(base, name))
+    """Scan one landed table with the columns of all its files; a column that only later runs have is not lost."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(base, name))
 
 
 def read_landed(spark: SparkSession, base: str, name: str, as_of: dt.datetime | None) -> DataFrame:

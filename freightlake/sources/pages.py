@@ -8,8 +8,10 @@ the raw JSON text of each page. Parsing is then ``from_json`` plus
 Concurrency is the number of tasks (``parallel``); each task waits
 ``interval_s`` between its own requests, so the request rate is at most
 ``parallel / interval_s``. ``parallel=1`` gives one request per interval.
-A page that returns ``None`` or has no records adds nothing, so fetching a
-fixed page range past the end of the feed is harmless.
+A page that returns ``None`` or has no records is the end of the feed: pages
+are fetched in ranges until a range holds such a page. Each range is written to
+the shared work folder, so every page is requested once, however often the
+result is read.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from freightlake.session import fresh_folder
 from freightlake.sources.files import JSON_TIMESTAMP_FORMAT
 
 Fetch = Callable[[int, "dt.datetime | None"], "str | None"]
@@ -40,13 +43,25 @@ def _fetcher(fetch: Fetch, since: dt.datetime | None, interval_s: float):
     return run
 
 
-def fetch_pages(spark: SparkSession, fetch: Fetch, record_schema: StructType, first: int = 1, last: int = 1000,
-                since: dt.datetime | None = None, parallel: int = 8, interval_s: float = 1.0) -> DataFrame:
-    """Records of pages ``first``..``last`` fetched in ``parallel`` tasks, typed by ``record_schema``."""
-    pages = spark.range(first, last + 1, numPartitions=parallel)
-    raw = pages.mapInPandas(_fetcher(fetch, since, interval_s), "page int, body string")
+def fetch_pages(spark: SparkSession, fetch: Fetch, record_schema: StructType, first: int = 1, last: int | None = None,
+                since: dt.datetime | None = None, parallel: int = 8, interval_s: float = 1.0,
+                range_pages: int = 1000) -> DataFrame:
+    """Records from page ``first`` to ``last`` or the end of the feed, typed by ``record_schema``.
+
+    Each range of ``range_pages`` pages is fetched in ``parallel`` tasks.
+    """
     schema = StructType([StructField("page", IntegerType()),
                          StructField("records", ArrayType(record_schema, containsNull=True))])
-    parsed = raw.where(F.col("body").isNotNull()).select(
-        F.from_json("body", schema, {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT}).alias("p"))
+    parsed_body = F.from_json("body", schema, {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT})
+    folder, start, ended = fresh_folder(spark, "pages"), first, False
+    while not ended:
+        stop = start + range_pages if last is None else min(start + range_pages, last + 1)
+        path = f"{folder}/from_page={start}"
+        (spark.range(start, stop, numPartitions=parallel)
+         .mapInPandas(_fetcher(fetch, since, interval_s), "page int, body string").write.parquet(path))
+        records = F.size(parsed_body["records"])
+        empty = spark.read.parquet(path).where(F.coalesce(records, F.lit(0)) <= 0)
+        ended = (last is not None and stop > last) or not empty.isEmpty()
+        start = stop
+    parsed = spark.read.parquet(folder).where(F.col("body").isNotNull()).select(parsed_body.alias("p"))
     return parsed.select(F.explode("p.records").alias("r")).select("r.*")
