@@ -9,7 +9,7 @@ shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.functions.exact import seconds_to_days_2dp
@@ -71,15 +71,18 @@ def milestones(events: DataFrame) -> DataFrame:
 
 
 def attach_milestones(events: DataFrame) -> DataFrame:
-    """Every event with its shipment's milestones; NULL shipment ids get NULL milestones."""
-    ms = milestones(events).drop("delivered_scans")
-    keyed = events.where(F.col("shipment_id").isNotNull()).join(ms, "shipment_id", "left")
-    unkeyed = (events.where(F.col("shipment_id").isNull())
-               .withColumns({"pickup_ts": F.lit(None).cast("timestamp_ntz"),
-                             "delivery_ts": F.lit(None).cast("timestamp_ntz"),
-                             "transit_days": F.lit(None).cast("decimal(8,2)"),
-                             "sla_breached": F.lit(False)}))
-    return keyed.unionByName(unkeyed)
+    """Every event with its shipment's milestones; NULL shipment ids get NULL milestones.
+
+    One window per shipment, so the events are scanned and shuffled once. Events
+    without a shipment are spread by a hash of their other ids and time instead of meeting in one task.
+    """
+    ts, typ, known = F.col("event_timestamp"), F.col("event_type_std"), F.col("shipment_id").isNotNull()
+    shipment = Window.partitionBy("shipment_id", F.when(~known, F.xxhash64("order_id", "carrier_id", "event_timestamp")))
+    return (events
+            .withColumns({"pickup_ts": F.min(F.when(known & (typ == PICKED_UP), ts)).over(shipment),
+                          "delivery_ts": F.max(F.when(known & (typ == DELIVERED), ts)).over(shipment)})
+            .withColumn("transit_days", transit_days(F.col("pickup_ts"), F.col("delivery_ts")))
+            .withColumn("sla_breached", sla_breached(F.col("transit_days"))))
 
 
 def enrich_carrier(events: DataFrame, carriers: DataFrame) -> DataFrame:

@@ -28,3 +28,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_milestones_aggregate_partially(spark, data_dir):
     plan = _plan(queries.shipment_milestones(spark, f"{data_dir}/sf0.001"))
     assert "partial_min" in plan and "partial_max" in plan
+
+
+def test_cleansed_shipments_scan_events_once(spark, data_dir):
+    plan = _plan(queries.silver_shipments(spark, f"{data_dir}/sf0.001"))
+    tree = plan.split("\n\n")[0]  # the operator tree; details of each node follow it
+    assert tree.count("Scan parquet") == 2, "one scan of the events and one of the carriers"
