@@ -17,10 +17,14 @@ landed data being retained, which is the landing layer's purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlake.functions.parsing import epoch_seconds
 from freightlake.operators import sinks
+from freightlake.params import ts_lit
 from freightlake.sources.landed import LANDING_COLUMNS
 
 # Landed table -> source system name used in the raw layer.
@@ -34,6 +38,9 @@ SOURCE_SYSTEMS = {
 AUDIT_COLUMNS = ["ingestion_timestamp", "source_system", "pipeline_run_id"]
 PARTITION_COLUMNS = ["source_system", "landing_date"]
 SUCCESS = "SUCCESS"
+# Hours between the scheduled landings of each source; weekly ones begin on Monday.
+SCHEDULE_HOURS = {"orders": 4, "shipment_tracking": 24, "warehouse_inventory": 24, "carrier_master": 168, "master_data": 168}
+_A_MONDAY = "1970-01-05 00:00:00"
 
 
 def stamp_audit(landed: DataFrame, source_system: str) -> DataFrame:
@@ -59,6 +66,30 @@ def audit_rows(stamped: DataFrame) -> DataFrame:
                     F.lit(SUCCESS).alias("status"), "records_written"))
 
 
+def run_gaps(audit: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Scheduled landings without a logged run: source and the start and end of each such slot.
+
+    Checked are the slots after the one of a source's earliest run that end at
+    or before ``run_time``. A late run fills the slot in which it landed.
+    """
+    hours = F.create_map(*[F.lit(x) for pair in SCHEDULE_HOURS.items() for x in pair])[F.col("source_system")]
+
+    def slot(time: Column) -> Column:
+        since = epoch_seconds(time) - epoch_seconds(F.lit(_A_MONDAY).cast("timestamp_ntz"))
+        return F.floor(since / (F.col("hours") * 3600))
+
+    def start(number: Column) -> Column:
+        return F.lit(_A_MONDAY).cast("timestamp_ntz") + F.make_dt_interval(hours=(number * F.col("hours")).cast("int"))
+
+    runs = audit.where(F.col("ingestion_timestamp") <= ts_lit(run_time)).withColumn("hours", hours)
+    filled = runs.select("source_system", "hours", slot(F.col("ingestion_timestamp")).alias("slot")).distinct()
+    first = filled.groupBy("source_system", "hours").agg((F.min("slot") + 1).alias("first"))
+    last = slot(ts_lit(run_time)) - 1
+    due = first.where(F.col("first") <= last).select("source_system", "hours", F.explode(F.sequence("first", last)).alias("slot"))
+    return due.join(filled, ["source_system", "hours", "slot"], "left_anti").select(
+        "source_system", start(F.col("slot")).alias("slot_start"), start(F.col("slot") + 1).alias("slot_end"))
+
+
 class RawLayer:
     """The raw tables and their audit log under ``root``."""
 

@@ -44,9 +44,10 @@ def stock_reconciliation(stock: DataFrame) -> DataFrame:
 
     ``stock``: latest stock rows (see :func:`latest_stock_rows`). A row breaks
     when its recorded stock on hand differs from opening + received -
-    dispatched (``closing_mismatch``), or when its opening differs from the
-    closing recomputed for the same product and warehouse on the previous
-    calendar day (``opening_gap``). A missing previous day is not a break.
+    dispatched (``closing_mismatch``), when one of these is not known
+    (``unknown_stock``), or when its opening differs from the closing recomputed
+    for the same product and warehouse on the previous calendar day
+    (``opening_gap``). A missing previous day is not a break.
     The window is per product and warehouse: one row per day, so it stays
     small whatever the volume of other keys.
     """
@@ -58,9 +59,10 @@ def stock_reconciliation(stock: DataFrame) -> DataFrame:
     })
     prev_close = F.when(F.col("_prev_date") == F.date_sub("snapshot_date", 1), F.col("_prev_close"))
     rows = rows.withColumn("previous_closing", prev_close)
-    mismatch = ~F.col("stock_on_hand").eqNullSafe(F.col("closing_stock"))
-    gap = F.col("previous_closing").isNotNull() & ~F.col("opening_stock").eqNullSafe(F.col("previous_closing"))
-    kinds = F.array_compact(F.array(F.when(mismatch, F.lit("closing_mismatch")), F.when(gap, F.lit("opening_gap"))))
+    unknown = F.col("stock_on_hand").isNull() | F.col("closing_stock").isNull()
+    kinds = F.array_compact(F.array(
+        F.when(unknown, F.lit("unknown_stock")).when(F.col("stock_on_hand") != F.col("closing_stock"), F.lit("closing_mismatch")),
+        F.when(F.col("opening_stock") != F.col("previous_closing"), F.lit("opening_gap"))))
     return (rows.withColumn("issues", kinds).where(F.size("issues") > 0)
             .select("product_id", "warehouse_id", "snapshot_date", "opening_stock", "previous_closing",
                     "units_received", "units_dispatched", "closing_stock", "stock_on_hand",

@@ -447,6 +447,15 @@ BRONZE_AUDIT_LOG_SQL = " UNION ALL ".join(
                  ("stock_snapshots", "warehouse_inventory"), ("carrier_extract", "carrier_master"),
                  ("master_records", "master_data")))
 
+# Slots by repeated steps from the bucket of a source's earliest run.
+RAW_RUN_GAPS_SQL = f"""WITH log AS ({BRONZE_AUDIT_LOG_SQL}),
+s AS (SELECT source_system, ingestion_timestamp AS t, CASE source_system WHEN 'orders' THEN INTERVAL 4 HOUR
+      WHEN 'shipment_tracking' THEN INTERVAL 1 DAY WHEN 'warehouse_inventory' THEN INTERVAL 1 DAY ELSE INTERVAL 7 DAY END AS step FROM log),
+f AS (SELECT DISTINCT source_system, step, time_bucket(step, t, TIMESTAMP '2001-01-01 00:00:00') AS slot FROM s),
+d AS (SELECT source_system, step, unnest(generate_series(min(slot) + step, {A}, step)) AS slot FROM f GROUP BY source_system, step)
+SELECT source_system, slot AS slot_start, slot + step AS slot_end FROM d
+WHERE slot + step <= {A} AND (source_system, slot) NOT IN (SELECT (source_system, slot) FROM f)"""
+
 INCREMENTAL_ORDERS_EXTRACT_SQL = (f"SELECT {_ORDER_COLS}, landing_run FROM order_feed "
                                   "WHERE order_updated_at > TIMESTAMP '2026-06-01 00:00:00'")
 
@@ -457,6 +466,7 @@ REFERENCE_SQL.update({
     "bronze_carriers": BRONZE_CARRIERS_SQL,
     "bronze_master_data": BRONZE_MASTER_DATA_SQL,
     "bronze_audit_log": BRONZE_AUDIT_LOG_SQL,
+    "raw_run_gaps": RAW_RUN_GAPS_SQL,
     "incremental_orders_extract": INCREMENTAL_ORDERS_EXTRACT_SQL,
 })
 
@@ -464,13 +474,13 @@ STOCK_RECONCILIATION_SQL = f"""WITH {INVENTORY_CTE},
 r AS (SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(closing_stock) OVER w AS prev_close
       FROM silver_inventory WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY snapshot_date)),
 k AS (SELECT *, CASE WHEN prev_date = snapshot_date - INTERVAL 1 DAY THEN prev_close END AS previous_closing FROM r),
-f AS (SELECT *, stock_on_hand IS DISTINCT FROM closing_stock AS mismatch,
-             previous_closing IS NOT NULL AND opening_stock IS DISTINCT FROM previous_closing AS gap FROM k)
+f AS (SELECT *, CASE WHEN stock_on_hand IS NULL OR closing_stock IS NULL THEN 'unknown_stock'
+                     WHEN stock_on_hand <> closing_stock THEN 'closing_mismatch' END AS stock,
+             CASE WHEN opening_stock <> previous_closing THEN 'opening_gap' END AS gap FROM k)
 SELECT product_id, warehouse_id, snapshot_date, opening_stock, previous_closing, units_received, units_dispatched,
        closing_stock, stock_on_hand,
-       CASE WHEN mismatch AND gap THEN 'closing_mismatch,opening_gap' WHEN mismatch THEN 'closing_mismatch'
-            ELSE 'opening_gap' END AS issues
-FROM f WHERE mismatch OR gap"""
+       concat_ws(',', stock, gap) AS issues
+FROM f WHERE stock IS NOT NULL OR gap IS NOT NULL"""
 
 LATE_TRACKING_LINES_SQL = f"""WITH t AS (
   SELECT carrier_id, CAST(landed_at AS DATE) AS landing_date, {_ts('event_timestamp')} AS ev,

@@ -15,8 +15,8 @@ from freightlake.functions.parsing import parse_iso_timestamp
 from freightlake.functions.vocab import EVENT_TYPE_VOCABULARY, ORDER_STATUS_VOCABULARY, standardise
 from freightlake.operators import sinks
 from freightlake.operators.dedupe import merge_copies
-from freightlake.params import DEFAULT_WATERMARK, RunParams
-from freightlake.plans import bronze, gold, inventory, kpis, reports, shipments
+from freightlake.params import DEFAULT_SNAPSHOT_DAY, DEFAULT_WATERMARK, RunParams
+from freightlake.plans import analyst, bronze, gold, inventory, kpis, reports, shipments
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
 from freightlake.plans.jobs import Warehouse
@@ -270,6 +270,11 @@ def bronze_audit_log(spark: SparkSession, base: str) -> DataFrame:
     return wh.raw.audit_log()
 
 
+def raw_run_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled landings of the five sources that the audit log lacks at the default run time."""
+    return bronze.run_gaps(bronze_audit_log(spark, base), RunParams().run_time)
+
+
 def incremental_orders_extract(spark: SparkSession, base: str) -> DataFrame:
     """Order records updated after the stored mark (default 2026-06-01); the next mark is stored."""
     root = fresh_folder(spark, "orders-extract")
@@ -310,16 +315,20 @@ def publish_gold_dimensions(spark: SparkSession, base: str) -> DataFrame:
     return wh.publish_gold_dimensions(params)
 
 
+def _reporting_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    star = _star(spark, base)
+    return {name: getattr(star, name) for name in gold.GOLD_TABLES}
+
+
 def gold_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Rows breaking each declared NOT NULL, length and primary-key constraint of the reporting tables."""
-    s = _star(spark, base)
-    return gold.violations({
-        "dim_customer": s.dim_customer, "dim_product": s.dim_product, "dim_carrier": s.dim_carrier,
-        "dim_warehouse": s.dim_warehouse, "dim_date": s.dim_date, "fact_shipments": s.fact_shipments,
-        "fact_orders": s.fact_orders, "fact_inventory": s.fact_inventory,
-        "kpi_sla_compliance": s.kpi_sla_compliance, "kpi_carrier_scorecard": s.kpi_carrier_scorecard,
-        "kpi_warehouse_stock": s.kpi_warehouse_stock, "kpi_fulfilment_rate": s.kpi_fulfilment_rate,
-    })
+    return gold.violations(_reporting_tables(spark, base))
+
+
+def analyst_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Write the reporting tables, open them to SQL by name, and count the rows of each analyst query."""
+    analyst.open_tables(spark, _reporting_tables(spark, base), fresh_folder(spark, "reporting"))
+    return analyst.row_counts(spark, RunParams().run_time, DEFAULT_SNAPSHOT_DAY)
 
 
 def replace_load_date(spark: SparkSession, base: str) -> DataFrame:
