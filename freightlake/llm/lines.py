@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freightlake.llm.tables import unused
+from freightlake.llm.tables import saved, unused
 
 LINES = 3
 
@@ -44,7 +44,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame, counts: str | None = None) -> DataFrame:
     """The documents with repeated lines cut from ``text``; ``counts`` names a struct column (n_lines, n_removed) to add."""
-    found = repeated_windows(documents)
+    found = saved(repeated_windows(documents), "repeated-lines")  # if it is small, Spark need not shuffle the texts
     doc_id, version, repeated, own = (unused(documents, x) for x in ("found_id", "found_version", "repeated", "version"))
     found = found.toDF(doc_id, version, repeated)
     rows = documents.withColumn(own, F.xxhash64("text"))

@@ -259,6 +259,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     visits = _visits(classes).join(rows.select("doc_id", "size", "slots"), "doc_id")
     visits = visits.groupBy("group").applyInArrow(_screen, "doc_id long, group long, member boolean")
     goes = visits.groupBy("doc_id").agg(F.collect_list(F.struct("group", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
+    goes = saved(goes, "group-visits")  # if it is small, Spark need not shuffle the texts
     sets = documents.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
         _send, "group long, doc_id long, member boolean, shingles binary")
     linked = components(sets.groupBy("group").applyInArrow(_compare, "a long, b long"))
@@ -276,6 +277,6 @@ def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The document with the least doc_id of each class of near copies, with all columns unchanged."""
-    found = near_copies(documents).filter(F.col("component_id") != F.col("doc_id"))
     copy = unused(documents, "copy_id")
-    return documents.join(found.select(F.col("doc_id").alias(copy)), F.col("doc_id") == F.col(copy), "left_anti")
+    found = near_copies(documents).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(copy))
+    return documents.join(saved(found, "near-copies"), F.col("doc_id") == F.col(copy), "left_anti")

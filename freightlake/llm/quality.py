@@ -202,9 +202,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that pass both the base rules and the outlier test, with their columns unchanged."""
-    name = unused(documents, "quality")
-    # Written with the texts: a filter on counts that are not stored would be pushed into their array expressions.
-    measured = saved(measure(documents, name), "quality-measured")
-    found = group_estimates(measured, name)
-    return judge(measured, name, found).filter(F.col(name)["kept"]).select(*documents.columns)
+    """The documents that pass both the base rules and the outlier test, with their columns unchanged.
+
+    Rejected documents are listed by id and a hash of what the verdict rests on.
+    While that list is small, Spark broadcasts it and the texts stay where they are.
+    """
+    version = F.xxhash64(F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")), "text")
+    rows = documents.select("doc_id", "lang", "source", "text", version.alias("version"))
+    measured = saved(measure(rows, "quality").drop("text"), "quality-measured")
+    judged = judge(measured, "quality", group_estimates(measured, "quality"))
+    doc_id, own = unused(documents, "rejected_id"), unused(documents, "rejected_version")
+    rejected = saved(judged.filter(~F.col("quality")["kept"]).select(F.col("doc_id").alias(doc_id), F.col("version").alias(own)),
+                     "quality-rejected")
+    return documents.join(rejected, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (version == F.col(own)), "left_anti")
