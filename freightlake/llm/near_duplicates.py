@@ -1,15 +1,16 @@
 """N-gram Jaccard join by a token-group matrix: which documents are near copies of each other.
 
 Words are runs of characters other than white space, with A-Z lower-cased. A
-document's set holds its distinct three-word shingles; a document of one or two
-words has its whole sequence as the only one. Two documents are linked if their
-sets have a Jaccard similarity of 0.9 or more. Null and wordless texts have an
-empty set and no link.
+document's set holds its distinct shingles of ``width`` words; a shorter document
+has its whole sequence as the only one. Two documents are linked if their sets
+have a Jaccard similarity of ``percent`` or more. Null and wordless texts have an
+empty set and no link. The report on near copies takes three words and 90%; a
+corpus is thinned out by five words and 80%.
 
 1. A sketch of fixed size counts shingles over all documents. It only sets an
    order, rare shingles first, so its errors cost time and no links.
 2. Documents with equal sets are one class from here on.
-3. Linked sets share a shingle among the first ``n - ceil(0.9 n) + 1`` of that
+3. Linked sets share a shingle among the first ``n - ceil(n * percent / 100) + 1`` of that
    order. Sets that share such a shingle with others are dealt into groups by
    the least one, which brings similar documents together.
 4. The matrix of shingles and groups tells which other groups a set could have
@@ -18,7 +19,7 @@ empty set and no link.
    more than the sum of their lesser counts, and a set for which this rules out
    every partner in a group does not go there.
 6. A group keeps the union of its members' shingles. A visitor that shares less
-   than 0.9 of its own set with that union is turned away; for others the group
+   than ``percent`` of its own set with that union is turned away; for others the group
    is opened and the sets are compared. The search follows links from set to set
    and leaves out what is linked already, so a group of near copies costs one
    comparison per member, not one per pair.
@@ -38,8 +39,9 @@ from freightlake.llm.components import components
 from freightlake.llm.tables import saved, unused
 from freightlake.llm.wordhash import Block, blocks, window_hashes, words
 
-SHINGLE = 3
-PERCENT = 90
+#: Words of a shingle and least similarity in percent, for the report and for thinning out a corpus.
+REPORT = (3, 90)
+CORPUS = (5, 80)
 #: Counters of the sketch, as a power of two; one byte each.
 SKETCH_BITS = 22
 #: Slots in which the shingles of a set are counted for a first bound.
@@ -47,15 +49,15 @@ SLOTS = 1024
 _SHARE_BITS = 16
 
 
-def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of a block's texts with the text that each belongs to; repeats are still in."""
     found = words(block)
     count = np.diff(found.bounds)
-    value = window_hashes(found.hashes, SHINGLE)
+    value = window_hashes(found.hashes, width)
     owner = np.repeat(np.arange(len(block)), count)
-    inside = owner[:len(value)] == owner[SHINGLE - 1:] if len(value) else np.zeros(0, dtype=bool)
+    inside = owner[:len(value)] == owner[width - 1:] if len(value) else np.zeros(0, dtype=bool)
     owners, values = [owner[:len(value)][inside]], [value[inside]]
-    for size in range(1, SHINGLE):
+    for size in range(1, width):
         short = np.flatnonzero(count == size)
         if len(short):
             owners.append(short)
@@ -72,23 +74,23 @@ def _distinct(owner: np.ndarray, rank: np.ndarray, value: np.ndarray) -> tuple[n
     return owner[new], value[new]
 
 
-def shingle_ranks(documents: DataFrame) -> np.ndarray:
+def shingle_ranks(documents: DataFrame, width: int) -> np.ndarray:
     """Rank 0 (rare) to 255 for each value of a shingle's first :data:`SKETCH_BITS` bits."""
-    width = 1 << _SHARE_BITS
+    share = 1 << _SHARE_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, dtype=np.uint32)
         for batch in batches:
             for block in blocks(batch.column(0)):
-                slot = (shingle_sets(block)[1] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+                slot = (shingle_sets(block, width)[1] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
                 np.add.at(total, slot, 1)
         if total.any():
-            small = np.minimum(total, 255).astype(np.uint8).reshape(-1, width)
+            small = np.minimum(total, 255).astype(np.uint8).reshape(-1, share)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(small)), pa.int32()), pa.array([x.tobytes() for x in small])],
                                              names=["part", "counts"])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width, dtype=np.float64)
+        total = np.zeros(share, dtype=np.float64)
         for batch in batches:
             for x in batch.column(1):
                 total += np.frombuffer(x.as_py(), dtype=np.uint8)
@@ -96,7 +98,7 @@ def shingle_ranks(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([rank.tobytes()])], names=["part", "counts"])
 
     parts = documents.select("text").mapInArrow(count, "part int, counts binary")
-    ranks = np.zeros((1 << (SKETCH_BITS - _SHARE_BITS), width), dtype=np.uint8)
+    ranks = np.zeros((1 << (SKETCH_BITS - _SHARE_BITS), share), dtype=np.uint8)
     for row in parts.groupBy("part").applyInArrow(add, "part int, counts binary").collect():
         ranks[row[0]] = np.frombuffer(row[1], dtype=np.uint8)
     return ranks.reshape(-1)
@@ -106,14 +108,14 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def describe(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
+def describe(documents: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
     """doc_id, set size, two hashes of the whole set, counts by slot, and the first shingles in order."""
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                owner, value = shingle_sets(block)
+                owner, value = shingle_sets(block, width)
                 owner, value = _distinct(owner, sent.value[(value >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], value)
                 size = np.bincount(owner, minlength=len(block))
                 sums = []
@@ -122,7 +124,7 @@ def describe(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
                     run = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed ^ (mixed >> np.uint64(32)), dtype=np.uint64)])
                     ends = np.cumsum(size)
                     sums.append(run[ends] - run[ends - size])
-                first = np.where(size > 0, size - (PERCENT * size + 99) // 100 + 1, 0)
+                first = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
                 place = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
                 head = value[place < np.repeat(first, size)]
                 offsets = np.concatenate([[0], np.cumsum(first)]).astype(np.int32)
@@ -136,7 +138,7 @@ def describe(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
     return documents.mapInArrow(read, "doc_id long, size long, a long, b long, slots binary, head array<long>")
 
 
-def _visits(classes: DataFrame) -> DataFrame:
+def _visits(classes: DataFrame, percent: int) -> DataFrame:
     """doc_id, group and whether the set is a member of it, for sets that may have links."""
     heads = classes.select("doc_id", "size", F.explode("head").alias("shingle"))
     shared = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
@@ -149,7 +151,7 @@ def _visits(classes: DataFrame) -> DataFrame:
     pairs = matrix.join(other, "shingle").filter(F.col("group") < F.col("other")).select("group", "other").distinct()
     sizes = groups.select(F.col("group").alias("other"), F.col("n").alias("m"), F.col("low").alias("low2"), F.col("high").alias("high2"))
     pairs = pairs.join(groups, "group").join(sizes, "other").filter(
-        (100 * F.col("high") >= PERCENT * F.col("low2")) & (100 * F.col("high2") >= PERCENT * F.col("low")))
+        (100 * F.col("high") >= percent * F.col("low2")) & (100 * F.col("high2") >= percent * F.col("low")))
     into = F.when(F.col("n") >= F.col("m"), F.col("group")).otherwise(F.col("other"))
     pairs = pairs.select(into.alias("into"), F.when(F.col("n") >= F.col("m"), F.col("other")).otherwise(F.col("group")).alias("group"))
     guests = member.join(pairs, "group").select("doc_id", F.col("into").alias("group"), F.lit(False).alias("member"))
@@ -159,7 +161,7 @@ def _visits(classes: DataFrame) -> DataFrame:
     return stay.union(guests)
 
 
-def hopeful(size: np.ndarray, member: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def hopeful(size: np.ndarray, member: np.ndarray, slots: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of a group may be linked to a member (or, for members, to any), by their counts in slots.
 
     A count of 255 may stand for more, so it rules nothing out.
@@ -170,31 +172,31 @@ def hopeful(size: np.ndarray, member: np.ndarray, slots: np.ndarray) -> np.ndarr
     for i in range(len(size)):
         if out[i]:
             continue
-        low = np.searchsorted(ranked, -(-PERCENT * size[i] // 100))
-        high = np.searchsorted(ranked, 100 * size[i] // PERCENT, side="right")
+        low = np.searchsorted(ranked, -(-percent * size[i] // 100))
+        high = np.searchsorted(ranked, 100 * size[i] // percent, side="right")
         near = order[low:high]
         near = near[(near != i) & (member[near] | member[i])]
         for at in range(0, len(near), 1024):
             some = near[at:at + 1024]
             most = np.minimum(slots[some], slots[i]).sum(axis=1, dtype=np.int64)
-            linked = some[full[some] | full[i] | (100 * most >= PERCENT * (size[some] + size[i] - most))]
+            linked = some[full[some] | full[i] | (100 * most >= percent * (size[some] + size[i] - most))]
             if len(linked):
                 out[i] = out[linked] = True
     return out
 
 
-def _screen(table: pa.Table) -> pa.Table:
+def _screen(table: pa.Table, percent: int) -> pa.Table:
     slots = np.frombuffer(b"".join(table["slots"].to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
-    keep = hopeful(table["size"].to_numpy(), table["member"].to_numpy(), slots)
+    keep = hopeful(table["size"].to_numpy(), table["member"].to_numpy(), slots, percent)
     return table.select(["doc_id", "group", "member"]).filter(pa.array(keep))
 
 
-def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """One row with the whole set for each group that a document goes to."""
     for batch in batches:
         ids, goes = batch.column(0).to_pylist(), batch.column(2).to_pylist()
         for block in blocks(batch.column(1)):
-            owner, value = shingle_sets(block)
+            owner, value = shingle_sets(block, width)
             owner, value = _distinct(owner, np.zeros(len(value), dtype=np.uint8), value)
             ends = np.searchsorted(owner, np.arange(len(block) + 1))
             rows = [(to["group"], ids[block.first + i], to["member"], value[ends[i]:ends[i + 1]].tobytes())
@@ -205,13 +207,13 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  names=["group", "doc_id", "member", "shingles"])
 
 
-def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the same sets as all links of a group would; visitors are not compared with each other."""
     if len(sets) < 2 or not member.any():
         return []
     union = np.unique(np.concatenate([s for s, m in zip(sets, member, strict=True) if m]))
     size = np.array([len(s) for s in sets])
-    keep = [i for i, s in enumerate(sets) if member[i] or 100 * np.isin(s, union, assume_unique=True).sum() >= PERCENT * len(s)]
+    keep = [i for i, s in enumerate(sets) if member[i] or 100 * np.isin(s, union, assume_unique=True).sum() >= percent * len(s)]
     left, out = np.array(keep, dtype=np.int64), []
     tokens = np.concatenate([sets[i] for i in keep])
     owner = np.repeat(left, size[left])
@@ -220,14 +222,14 @@ def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) ->
         while queue and len(left):
             now = queue.pop()
             mine = sets[now]
-            fits = (100 * size[left] >= PERCENT * size[now]) & (100 * size[now] >= PERCENT * size[left])
+            fits = (100 * size[left] >= percent * size[now]) & (100 * size[now] >= percent * size[left])
             if not member[now]:
                 fits &= member[left]
             if not fits.any():
                 continue
             spot = np.minimum(np.searchsorted(mine, tokens), len(mine) - 1)
             common = np.bincount(owner[mine[spot] == tokens], minlength=len(sets))[left]
-            linked = fits & (100 * common >= PERCENT * (size[left] + size[now] - common))
+            linked = fits & (100 * common >= percent * (size[left] + size[now] - common))
             if linked.any():
                 found = left[linked]
                 out += [(int(ids[now]), int(ids[i])) for i in found]
@@ -240,29 +242,33 @@ def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) ->
     return out
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
     ids, member = table["doc_id"].to_numpy(), table["member"].to_numpy()
-    links = group_links(ids, member, [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["shingles"]])
+    links = group_links(ids, member, [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["shingles"]], percent)
     a, b = zip(*links, strict=True) if links else ((), ())
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
+def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles and component_id (the least doc_id that links reach) for rows of doc_id and text.
 
     doc_id must be unique and not null.
     """
     documents = documents.select("doc_id", "text")
-    rows = saved(describe(documents, shingle_ranks(documents)), "shingle-sets")
+    rows = saved(describe(documents, shingle_ranks(documents, width), width, percent), "shingle-sets")
     classes = rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head"))
-    visits = _visits(classes).join(rows.select("doc_id", "size", "slots"), "doc_id")
-    visits = visits.groupBy("group").applyInArrow(_screen, "doc_id long, group long, member boolean")
+    visits = _visits(classes, percent).join(rows.select("doc_id", "size", "slots"), "doc_id")
+    visits = visits.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, member boolean")
     goes = visits.groupBy("doc_id").agg(F.collect_list(F.struct("group", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
     goes = saved(goes, "group-visits")  # if it is small, Spark need not shuffle the texts
     sets = documents.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
-        _send, "group long, doc_id long, member boolean, shingles binary")
-    linked = components(sets.groupBy("group").applyInArrow(_compare, "a long, b long"))
+        lambda batches: _send(batches, width), "group long, doc_id long, member boolean, shingles binary")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _compare(batches, percent)
+
+    linked = components(sets.groupBy("group").applyInArrow(compare, "a long, b long"))
     same = rows.groupBy("size", "a", "b").agg(F.min("doc_id").alias("node"))
     same = same.join(linked, "node", "left").select("size", "a", "b", F.coalesce("component", "node").alias("component_id"))
     return rows.join(same, ["size", "a", "b"]).select(
@@ -272,11 +278,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Set size and class of near copies for every document of the ``documents`` table."""
-    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_copies(spark.read.parquet(f"{folder}/documents.parquet"), *REPORT)
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The document with the least doc_id of each class of near copies, with all columns unchanged."""
     copy = unused(documents, "copy_id")
-    found = near_copies(documents).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(copy))
+    found = near_copies(documents, *CORPUS).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(copy))
     return documents.join(saved(found, "near-copies"), F.col("doc_id") == F.col(copy), "left_anti")

@@ -64,20 +64,36 @@ def test_frequent_minimisers_give_the_same_passages(spark, corpus, monkeypatch):
     assert sorted(map(tuple, passages.cut_repeated_passages(frame).collect())) == plain
 
 
-def test_near_copies(spark, corpus):
+def near_copy_classes(texts: list[tuple[int, str | None]], width: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and least doc_id of the class of near copies of each text, from all pairs."""
     sets = {}
-    for doc_id, text in corpus:
+    for doc_id, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", fold(text))
-        sets[doc_id] = {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+        sets[doc_id] = {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
-    found = near_duplicates.near_copies(spark.createDataFrame(corpus, DOCS)).collect()
-    assert {r[0]: (r[1], r[2]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
-    assert len(set(group.values())) < len(sets) - 10
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_near_copies(spark, corpus, width, percent):
+    expected = near_copy_classes(corpus, width, percent)
+    found = near_duplicates.near_copies(spark.createDataFrame(corpus, DOCS), width, percent).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == expected
+    assert len({x[1] for x in expected.values()}) < len(expected) - 10
+
+
+def test_corpus_loses_copies_with_a_fifth_appended(spark, corpus):
+    """Copies between the limits of the report and those of the corpus go too."""
+    longer = [(100 + i, f"{text} " + " ".join(f"new{i}x{k}" for k in range(len(text.split()) // 5))) for i, text in corpus if len((text or "").split()) > 60]
+    texts = corpus + longer
+    expected = {i for i, (_, first) in near_copy_classes(texts, 5, 80).items() if i == first}
+    assert {r.doc_id for r in near_duplicates.keep_one_of_each(spark.createDataFrame(texts, DOCS)).collect()} == expected
+    assert expected < {i for i, (_, first) in near_copy_classes(texts, 3, 90).items() if i == first}
 
 
 def test_repeated_lines(spark, corpus):
