@@ -11,9 +11,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from freightlake.llm import bpe, language, language_model, quality, tool_calls, url_filter
+from freightlake.llm.wordhash import blocks
 
 DOCS = "doc_id long, text string"
 SAMPLES = {"en": "the house of the old man was near the river and they went there with him ",
@@ -128,6 +130,22 @@ def test_language_model(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_requests_for_frequent_words_stay_below_a_size(spark, monkeypatch):
+    """More text means more buckets for frequent words, not larger ones."""
+    monkeypatch.setattr(language_model, "HOT_BYTES", 18 * 400)
+    for n in (400, 1600):
+        frame = spark.createDataFrame([(16 * i, "the " * 19 + f"rare{i}") for i in range(n)], DOCS)
+        asked, count = language_model.requests(frame, 4, np.array([language_model.END], dtype=np.uint64))
+        assert count == 16
+        the = language_model.tokens(next(blocks(pa.array(["the"]))))[0]
+        asked, count = language_model.requests(frame, 4, np.sort(the))
+        sizes = Counter()
+        for row in asked.filter("bucket < 0").collect():
+            sizes[row.bucket] += len(row.word) // 8
+        assert sum(sizes.values()) == 20 * n and min(sizes) >= -count
+        assert max(sizes.values()) < 2.5 * 400
+
+
 def test_url_verdicts_follow_links(spark):
     page = '<html><link rel="canonical" href="{}"><body>'.format
     rows = [(1, "https://A.example.org/x", page("http://b.net/es/1")), (2, "http://b.org/q?utm_x=1", page("https://a.example.org/x/")),
