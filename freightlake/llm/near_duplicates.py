@@ -23,7 +23,11 @@ corpus is thinned out by five words and 80%.
    is opened and the sets are compared. The search follows links from set to set
    and leaves out what is linked already, so a group of near copies costs one
    comparison per member, not one per pair.
-7. Connected components of the links are the classes of near copies.
+7. A group above :data:`GROUP_BYTES` is dealt into blocks, which are compared each
+   in a task of its own. Some members, the pivots, go to all of them, so a group of
+   near copies hangs together after that. Only sets outside the group's largest
+   component by then are compared with all blocks, again a block at a time.
+8. Connected components of the links are the classes of near copies.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.llm.components import components
@@ -46,6 +50,9 @@ CORPUS = (5, 80)
 SKETCH_BITS = 22
 #: Slots in which the shingles of a set are counted for a first bound.
 SLOTS = 1024
+#: Bytes of shingles and slots that one task compares; a larger group is split.
+GROUP_BYTES = 32 << 20
+PIVOTS = 16
 _SHARE_BITS = 16
 
 
@@ -188,23 +195,23 @@ def hopeful(size: np.ndarray, member: np.ndarray, slots: np.ndarray, percent: in
 def _screen(table: pa.Table, percent: int) -> pa.Table:
     slots = np.frombuffer(b"".join(table["slots"].to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
     keep = hopeful(table["size"].to_numpy(), table["member"].to_numpy(), slots, percent)
-    return table.select(["doc_id", "group", "member"]).filter(pa.array(keep))
+    return table.select(["doc_id", "group", "block", "member"]).filter(pa.array(keep))
 
 
 def _send(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """One row with the whole set for each group that a document goes to."""
+    """One row with the whole set for each block of a group that a document goes to."""
     for batch in batches:
         ids, goes = batch.column(0).to_pylist(), batch.column(2).to_pylist()
         for block in blocks(batch.column(1)):
             owner, value = shingle_sets(block, width)
             owner, value = _distinct(owner, np.zeros(len(value), dtype=np.uint8), value)
             ends = np.searchsorted(owner, np.arange(len(block) + 1))
-            rows = [(to["group"], ids[block.first + i], to["member"], value[ends[i]:ends[i + 1]].tobytes())
+            rows = [(to["group"], to["block"], ids[block.first + i], to["member"], value[ends[i]:ends[i + 1]].tobytes())
                     for i in range(len(block)) for to in goes[block.first + i] or ()]
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+                kinds = (pa.int64(), pa.string(), pa.int64(), pa.bool_(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                                 names=["group", "doc_id", "member", "shingles"])
+                                                 names=["group", "block", "doc_id", "member", "shingles"])
 
 
 def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -250,6 +257,47 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _links(documents: DataFrame, visits: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the sets that meet in a block of a group; visits has doc_id, group, block and member."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _compare(batches, percent)
+
+    goes = visits.groupBy("doc_id").agg(F.collect_list(F.struct("group", "block", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
+    goes = saved(goes, "group-visits")  # if it is small, Spark need not shuffle the texts
+    sets = documents.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
+        lambda batches: _send(batches, width), "group long, block string, doc_id long, member boolean, shingles binary")
+    return sets.groupBy("group", "block").applyInArrow(compare, "a long, b long")
+
+
+def _blocks_of(size: Column) -> Column:
+    """Number of blocks for sets of these sizes."""
+    return F.ceil(F.sum(size * 8 + SLOTS) / GROUP_BYTES)
+
+
+def _dealt(visits: DataFrame, parts: DataFrame) -> DataFrame:
+    """Visits to large groups with the blocks they go to: pivots to all, other sets to their own."""
+    large = visits.join(parts, "group")
+    pivots = (large.filter("member").groupBy("group", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS))).agg(F.min("doc_id").alias("doc_id"))
+              .select("group", "doc_id", F.lit(True).alias("pivot")))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    to = F.when(F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(own))
+    return large.join(pivots, ["group", "doc_id"], "left").select("doc_id", "group", "member", "size", "parts", own.alias("own"), F.explode(to).alias("part"))
+
+
+def _across(dealt: DataFrame, linked: DataFrame) -> DataFrame:
+    """Visits that bring the sets outside the largest component of their group together with every block."""
+    rows = dealt.filter("part = own").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    most = (rows.filter("component is not null").groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("group").agg(F.max_by("component", "n").alias("whole")))
+    loose = ~F.coalesce(F.col("component") == F.col("whole"), F.lit(False))
+    rows = saved(rows.join(most, "group", "left").select("doc_id", "group", "member", "size", "parts", "part", loose.alias("loose")), "loose-sets")
+    rows = rows.join(rows.filter("loose").groupBy("group").agg(_blocks_of(F.col("size")).alias("chunks")), "group")
+    chunk, zero = F.pmod(F.xxhash64("doc_id"), F.col("chunks")), F.lit(0).cast("long")
+    guests = rows.filter("loose").select("doc_id", "group", "member", chunk.alias("chunk"), F.explode(F.sequence(zero, F.col("parts") - 1)).alias("part"))
+    hosts = rows.select("doc_id", "group", "member", F.explode(F.sequence(zero, F.col("chunks") - 1)).alias("chunk"), "part")
+    return guests.unionByName(hosts).select("doc_id", "group", F.concat_ws("-", "chunk", "part").alias("block"), "member").distinct()
+
+
 def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles and component_id (the least doc_id that links reach) for rows of doc_id and text.
 
@@ -258,17 +306,18 @@ def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     documents = documents.select("doc_id", "text")
     rows = saved(describe(documents, shingle_ranks(documents, width), width, percent), "shingle-sets")
     classes = rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head"))
-    visits = _visits(classes, percent).join(rows.select("doc_id", "size", "slots"), "doc_id")
-    visits = visits.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, member boolean")
-    goes = visits.groupBy("doc_id").agg(F.collect_list(F.struct("group", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
-    goes = saved(goes, "group-visits")  # if it is small, Spark need not shuffle the texts
-    sets = documents.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
-        lambda batches: _send(batches, width), "group long, doc_id long, member boolean, shingles binary")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _compare(batches, percent)
-
-    linked = components(sets.groupBy("group").applyInArrow(compare, "a long, b long"))
+    visits = saved(_visits(classes, percent).join(rows.select("doc_id", "size"), "doc_id"), "visits")
+    parts = saved(visits.groupBy("group").agg(_blocks_of(F.col("size")).alias("parts")).filter("parts > 1"), "large-groups")
+    small = visits.join(parts, "group", "left_anti").withColumn("block", F.lit("")).join(rows.select("doc_id", "slots"), "doc_id")
+    small = small.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, block string, member boolean")
+    if parts.isEmpty():
+        linked = components(_links(documents, small, width, percent))
+    else:
+        dealt = saved(_dealt(visits, parts), "blocks")
+        inside = dealt.select("doc_id", "group", F.col("part").cast("string").alias("block"), "member")
+        links = saved(_links(documents, small.union(inside), width, percent), "links-in-blocks")
+        across = _across(dealt, components(links))
+        linked = components(links.union(_links(documents, across, width, percent)))
     same = rows.groupBy("size", "a", "b").agg(F.min("doc_id").alias("node"))
     same = same.join(linked, "node", "left").select("size", "a", "b", F.coalesce("component", "node").alias("component_id"))
     return rows.join(same, ["size", "a", "b"]).select(

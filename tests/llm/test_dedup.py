@@ -87,6 +87,28 @@ def test_near_copies(spark, corpus, width, percent):
     assert len({x[1] for x in expected.values()}) < len(expected) - 10
 
 
+@pytest.mark.parametrize(("percent", "group_bytes"), [(90, 15_000), (40, 5_000)])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, percent, group_bytes):
+    """The same classes from groups in blocks, whether all sets of a group are alike (at 90%) or many are not (at 40%)."""
+    rng, width = random.Random(3), 3 if percent == 90 else 1
+    if percent == 90:
+        texts = [(i, " ".join([*(f"w{k}" for k in range(60)), f"end{i}"])) for i in range(120)]
+    else:
+        sets = [rng.sample(range(150), 20) for _ in range(60)]
+        sets += [x[:15] + rng.sample(range(150), 5) for x in sets[:30]]
+        texts = [(i, " ".join(f"w{k}" for k in x)) for i, x in enumerate(sets)]
+    monkeypatch.setattr(near_duplicates, "GROUP_BYTES", group_bytes)
+    seen, compared = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda docs, visits, *limits: seen.append(visits) or compared(docs, visits, *limits))
+    found = near_duplicates.near_copies(spark.createDataFrame(texts, DOCS), width, percent).collect()
+    expected = near_copy_classes(texts, width, percent)
+    assert {r[0]: (r[1], r[2]) for r in found} == expected
+    assert len({x[1] for x in expected.values()}) < len(texts) - 20
+    sizes = [[r["count"] for r in visits.groupBy("group", "block").count().collect()] for visits in seen]
+    assert max(sizes[0]) < 45
+    assert bool(sizes[1]) == (percent == 40)
+
+
 def test_corpus_loses_copies_with_a_fifth_appended(spark, corpus):
     """Copies between the limits of the report and those of the corpus go too."""
     longer = [(100 + i, f"{text} " + " ".join(f"new{i}x{k}" for k in range(len(text.split()) // 5))) for i, text in corpus if len((text or "").split()) > 60]
