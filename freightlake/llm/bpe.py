@@ -171,7 +171,12 @@ class _Task:
         return b"".join(map(self.encoder.tokens.__getitem__, ids))
 
 
-def _ship(spark: SparkSession, ranks: str) -> str:
+def coder(name: str) -> _Task:
+    """The encoder of a Python worker for a rank file that was shipped under this name."""
+    return _Task.get(name)
+
+
+def ship(spark: SparkSession, ranks: str) -> str:
     """Give the rank file to every executor; returns its name there."""
     spark.sparkContext.addFile(ranks)
     return os.path.basename(ranks)
@@ -179,7 +184,7 @@ def _ship(spark: SparkSession, ranks: str) -> str:
 
 def encode(documents: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     """Add an array column ``ids`` with the token ids of ``text``; a null text has none."""
-    name, at = _ship(documents.sparkSession, ranks), documents.columns.index("text")
+    name, at = ship(documents.sparkSession, ranks), documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = _Task.get(name)
@@ -193,7 +198,7 @@ def encode(documents: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
 
 def decode(encoded: DataFrame, ranks: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add a binary column ``out`` with the bytes of the token ids; null for null ids."""
-    name, at = _ship(encoded.sparkSession, ranks), encoded.columns.index(ids)
+    name, at = ship(encoded.sparkSession, ranks), encoded.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = _Task.get(name)
@@ -210,7 +215,7 @@ def token_report(spark: SparkSession, folder: str, ranks: str | None = None) ->
     ``ranks`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    name = _ship(spark, ranks)
+    name = ship(spark, ranks)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = _Task.get(name)
