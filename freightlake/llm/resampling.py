@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlake.llm.tables import saved
-from freightlake.llm.wordhash import blocks
+from freightlake.llm.wordhash import Block, blocks
 
 BUCKETS = 10_000
 SEED = 2024
@@ -39,9 +39,11 @@ PERCENT = 10
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def hashed_features(texts: pa.Array, longest: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+def hashed_features(block: Block, longest: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Words of each text, and for each feature length the text and the bucket of every feature."""
-    split = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), pattern=_BETWEEN_WORDS)
+    # An array of its own, as the kernel for lower case misreads slices.
+    texts = pa.LargeStringArray.from_buffers(len(block), pa.py_buffer(block.bounds), pa.py_buffer(block.data))
+    split = pc.split_pattern_regex(pc.ascii_lower(texts), pattern=_BETWEEN_WORDS)
     word, text = pc.list_flatten(split), pc.list_parent_indices(split)
     real = pc.not_equal(word, "")  # a text that begins or ends between words has empty parts there
     coded, text = word.filter(real).dictionary_encode(), text.filter(real).to_numpy().astype(np.int64)
@@ -65,7 +67,7 @@ def bucket_counts(texts: DataFrame, longest: int = 1) -> np.ndarray:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
-                for _, bucket in hashed_features(batch.column(0).slice(block.first, len(block)), longest)[1]:
+                for _, bucket in hashed_features(block, longest)[1]:
                     total += np.bincount(bucket, minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
@@ -88,7 +90,7 @@ def weigh(documents: DataFrame, gain: np.ndarray, longest: int = 1) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                n_words, found = hashed_features(batch.column(1).slice(block.first, len(block)), longest)
+                n_words, found = hashed_features(block, longest)
                 n, weight = np.zeros((2, len(block)), dtype=np.int64)
                 for text, bucket in found:
                     ends = np.searchsorted(text, np.arange(len(block) + 1))

@@ -11,9 +11,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from freightlake.llm import packing, ranked_search, resampling
+from freightlake.llm.wordhash import blocks
 
 DOCS = "doc_id long, text string"
 
@@ -126,6 +128,16 @@ def test_importance_draw(spark, corpus, longest):
     assert len(expected) > 5
 
 
+def test_features_do_not_depend_on_blocks(corpus):
+    column = pa.array([text for _, text in corpus])
+    whole = resampling.hashed_features(next(blocks(column)), 2)[1]
+    parts = [(b.first, resampling.hashed_features(b, 2)[1]) for b in blocks(column, 300)]
+    assert len(parts) > 20
+    for size in range(2):
+        joined = np.concatenate([np.stack([text + first, bucket]) for first, found in parts for text, bucket in found[size:size + 1]], axis=1)
+        assert np.array_equal(joined, np.stack(whole[size]))
+
+
 def test_draw_from_nothing_and_with_null_ids(spark):
     none = spark.createDataFrame([], DOCS)
     assert resampling.resample(none, none.select("text")).count() == 0
