@@ -13,8 +13,14 @@ corpus is thinned out by five words and 80%.
 3. Linked sets share a shingle among the first ``n - ceil(n * percent / 100) + 1`` of that
    order. Sets that share such a shingle with others are dealt into groups by
    the least one, which brings similar documents together.
-4. The matrix of shingles and groups tells which other groups a set could have
-   links in. The sets of the smaller group visit the larger one.
+4. At first the sets inside each group are compared, and those linked form components.
+   The matrix of shingles and groups then tells where components may still be linked:
+   those that share a shingle but no group. For each shingle, the component with most of
+   its sets is the main one. First one set of each other component is compared with one
+   of the main component, which joins what is left of large classes. Next every set
+   outside the main component visits it. What then remains apart meets under the
+   shingle itself. So each set moves as often as it has open shingles at most, never
+   once for each of its near copies.
 5. At first only counts of shingles in 1,024 slots travel. Two sets cannot share
    more than the sum of their lesser counts, and a set for which this rules out
    every partner in a group does not go there.
@@ -145,27 +151,51 @@ def describe(documents: DataFrame, ranks: np.ndarray, width: int, percent: int)
     return documents.mapInArrow(read, "doc_id long, size long, a long, b long, slots binary, head array<long>")
 
 
-def _visits(classes: DataFrame, percent: int) -> DataFrame:
-    """doc_id, group and whether the set is a member of it, for sets that may have links."""
+def _shared_heads(classes: DataFrame) -> DataFrame:
+    """doc_id, size, shingle and group for each of the first shingles that several sets have; the group is the set's least one."""
     heads = classes.select("doc_id", "size", F.explode("head").alias("shingle"))
     shared = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
     heads = saved(heads.join(shared, "shingle"), "shared-shingles")
-    member = heads.groupBy("doc_id").agg(F.min("shingle").alias("group"), F.first("size").alias("size"))
-    member = saved(member, "groups")
-    groups = member.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
-    matrix = heads.select("doc_id", "shingle").join(member, "doc_id").select("shingle", "group").distinct()
-    other = matrix.select("shingle", F.col("group").alias("other"))
-    pairs = matrix.join(other, "shingle").filter(F.col("group") < F.col("other")).select("group", "other").distinct()
-    sizes = groups.select(F.col("group").alias("other"), F.col("n").alias("m"), F.col("low").alias("low2"), F.col("high").alias("high2"))
-    pairs = pairs.join(groups, "group").join(sizes, "other").filter(
-        (100 * F.col("high") >= percent * F.col("low2")) & (100 * F.col("high2") >= percent * F.col("low")))
-    into = F.when(F.col("n") >= F.col("m"), F.col("group")).otherwise(F.col("other"))
-    pairs = pairs.select(into.alias("into"), F.when(F.col("n") >= F.col("m"), F.col("other")).otherwise(F.col("group")).alias("group"))
-    guests = member.join(pairs, "group").select("doc_id", F.col("into").alias("group"), F.lit(False).alias("member"))
-    hosts = guests.select("group").distinct().withColumn("visited", F.lit(True))
-    stay = (member.join(groups.select("group", "n"), "group").join(hosts, "group", "left")
-            .filter("n > 1 or visited").select("doc_id", "group", F.lit(True).alias("member")))
-    return stay.union(guests)
+    return heads.join(heads.groupBy("doc_id").agg(F.min("shingle").alias("group")), "doc_id")
+
+
+def _open_shingles(heads: DataFrame, linked: DataFrame) -> DataFrame:
+    """The rows of :func:`_shared_heads` whose shingle still joins several components that did not meet in one group.
+
+    Adds the set's component and the shingle's ``main`` one, which most of its sets are in.
+    """
+    heads = heads.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    heads = saved(heads, "shingle-components")
+    cells = heads.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    still = cells.groupBy("shingle").agg(F.count(F.lit(1)).alias("cells"), F.max_by("component", F.struct("n", "component")).alias("main"),
+                                         F.min("low").alias("low"), F.max("high").alias("high"))
+    return saved(heads.join(still.filter("cells > 1 AND low < high").select("shingle", "main"), "shingle"), "open-shingles")
+
+
+def _first_meetings(heads: DataFrame) -> DataFrame:
+    """One set of each component visits one set of the main component that it shares a shingle with."""
+    one = heads.groupBy("shingle", "component", "main").agg(F.min("doc_id").alias("doc_id"))
+    host = one.filter("component = main").select("shingle", F.col("doc_id").alias("group"))
+    pairs = one.filter("component <> main").join(host, "shingle").groupBy("component", "main").agg(F.min(F.struct("shingle", "doc_id", "group")).alias("pair"))
+    pairs = saved(pairs.select("pair.doc_id", "pair.group"), "first-meetings")
+    hosts = pairs.select("group").distinct().select(F.col("group").alias("doc_id"), "group", F.lit(True).alias("member"))
+    return pairs.withColumn("member", F.lit(False)).union(hosts)
+
+
+def _main_meetings(heads: DataFrame, linked: DataFrame) -> DataFrame:
+    """Every set outside the main component of one of its shingles meets that whole component."""
+    guests = saved(heads.filter("component <> main").select("doc_id", F.col("main").alias("group")).distinct(), "main-meetings")
+    mains = guests.select("group").distinct()
+    hosts = linked.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).union(mains.select(F.col("group").alias("doc_id"), "group"))
+    hosts = hosts.distinct().join(mains, "group", "left_semi").select("doc_id", "group", F.lit(False).alias("member"))
+    return guests.withColumn("member", F.lit(True)).unionByName(hosts)
+
+
+def _other_meetings(heads: DataFrame) -> DataFrame:
+    """Sets outside the main component meet under their shared shingle; shingles of the same sets count once."""
+    marks = [F.sum(F.pmod(F.xxhash64(F.lit(i), "doc_id"), F.lit(1 << 40))).alias(f"mark{i}") for i in range(2)]
+    same = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), *marks).groupBy("n", "mark0", "mark1").agg(F.min("shingle").alias("shingle"))
+    return heads.join(same.select("shingle"), "shingle", "left_semi").select("doc_id", F.col("shingle").alias("group"), F.lit(True).alias("member"))
 
 
 def hopeful(size: np.ndarray, member: np.ndarray, slots: np.ndarray, percent: int) -> np.ndarray:
@@ -221,10 +251,11 @@ def group_links(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray], per
     union = np.unique(np.concatenate([s for s, m in zip(sets, member, strict=True) if m]))
     size = np.array([len(s) for s in sets])
     keep = [i for i, s in enumerate(sets) if member[i] or 100 * np.isin(s, union, assume_unique=True).sum() >= percent * len(s)]
+    keep.sort(key=lambda i: not member[i])
     left, out = np.array(keep, dtype=np.int64), []
     tokens = np.concatenate([sets[i] for i in keep])
     owner = np.repeat(left, size[left])
-    while len(left) > 1:
+    while len(left) > 1 and member[left].any():
         queue, left = [int(left[0])], left[1:]
         while queue and len(left):
             now = queue.pop()
@@ -298,6 +329,23 @@ def _across(dealt: DataFrame, linked: DataFrame) -> DataFrame:
     return guests.unionByName(hosts).select("doc_id", "group", F.concat_ws("-", "chunk", "part").alias("block"), "member").distinct()
 
 
+def _meet(documents: DataFrame, rows: DataFrame, visits: DataFrame, known: DataFrame | None, width: int, percent: int) -> DataFrame:
+    """``known`` links and those between sets that ``visits`` (doc_id, group, member) bring together."""
+    visits = saved(visits.join(rows.select("doc_id", "size"), "doc_id"), "visits")
+    parts = saved(visits.groupBy("group").agg(_blocks_of(F.col("size")).alias("parts")).filter("parts > 1"), "large-groups")
+    small = visits.join(parts, "group", "left_anti").withColumn("block", F.lit("")).join(rows.select("doc_id", "slots"), "doc_id")
+    small = small.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, block string, member boolean")
+    split = not parts.isEmpty()
+    if split:
+        dealt = saved(_dealt(visits, parts), "blocks")
+        small = small.union(dealt.select("doc_id", "group", F.col("part").cast("string").alias("block"), "member"))
+    links = _links(documents, small, width, percent)
+    links = saved(links if known is None else links.union(known), "set-links")
+    if split:
+        links = saved(links.union(_links(documents, _across(dealt, components(links)), width, percent)), "set-links")
+    return links
+
+
 def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles and component_id (the least doc_id that links reach) for rows of doc_id and text.
 
@@ -306,18 +354,22 @@ def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     documents = documents.select("doc_id", "text")
     rows = saved(describe(documents, shingle_ranks(documents, width), width, percent), "shingle-sets")
     classes = rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head"))
-    visits = saved(_visits(classes, percent).join(rows.select("doc_id", "size"), "doc_id"), "visits")
-    parts = saved(visits.groupBy("group").agg(_blocks_of(F.col("size")).alias("parts")).filter("parts > 1"), "large-groups")
-    small = visits.join(parts, "group", "left_anti").withColumn("block", F.lit("")).join(rows.select("doc_id", "slots"), "doc_id")
-    small = small.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, block string, member boolean")
-    if parts.isEmpty():
-        linked = components(_links(documents, small, width, percent))
-    else:
-        dealt = saved(_dealt(visits, parts), "blocks")
-        inside = dealt.select("doc_id", "group", F.col("part").cast("string").alias("block"), "member")
-        links = saved(_links(documents, small.union(inside), width, percent), "links-in-blocks")
-        across = _across(dealt, components(links))
-        linked = components(links.union(_links(documents, across, width, percent)))
+    heads = saved(_shared_heads(classes), "groups")
+    members = heads.filter("shingle = group").select("doc_id", "group", F.lit(True).alias("member"))
+    several = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
+    links = _meet(documents, rows, members.join(several, "group", "left_semi").select("doc_id", "group", "member"), None, width, percent)
+    linked = components(links)
+    left = _open_shingles(heads, linked)
+    if not left.isEmpty():
+        links = _meet(documents, rows, _first_meetings(left), links, width, percent)
+        linked = components(links)
+        left = _open_shingles(left.drop("component", "main"), linked)
+    if not left.isEmpty():
+        links = _meet(documents, rows, _main_meetings(left, linked), links, width, percent)
+        linked = components(links)
+        left = _open_shingles(left.filter("component <> main").drop("component", "main"), linked)
+    if not left.isEmpty():
+        linked = components(_meet(documents, rows, _other_meetings(left), links, width, percent))
     same = rows.groupBy("size", "a", "b").agg(F.min("doc_id").alias("node"))
     same = same.join(linked, "node", "left").select("size", "a", "b", F.coalesce("component", "node").alias("component_id"))
     return rows.join(same, ["size", "a", "b"]).select(
@@ -331,7 +383,15 @@ def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The document with the least doc_id of each class of near copies, with all columns unchanged."""
+    """The document with the least doc_id of each class of near copies, with all columns unchanged.
+
+    Of rows with one doc_id and one text, the first stays.
+    """
     copy = unused(documents, "copy_id")
     found = near_copies(documents, *CORPUS).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(copy))
-    return documents.join(saved(found, "near-copies"), F.col("doc_id") == F.col(copy), "left_anti")
+    kept = documents.join(saved(found, "near-copies"), F.col("doc_id") == F.col(copy), "left_anti")
+    repeated = saved(documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("doc_id").alias(copy)), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id").eqNullSafe(F.col(copy))
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -134,7 +134,8 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = PERCENT, lo
     Repeated rows count and rank one by one.
     """
     gain = gains(bucket_counts(documents, longest), bucket_counts(target, longest))
-    return drawn(with_score(weigh(documents, gain, longest), seed), percent, least_words)
+    weighed = saved(weigh(documents, gain, longest), "document-weights")  # the sort reads its input twice
+    return drawn(with_score(weighed, seed), percent, least_words)
 
 
 def importance_draw(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,12 @@ def test_corpus_loses_copies_with_a_fifth_appended(spark, corpus):
     assert expected < {i for i, (_, first) in near_copy_classes(texts, 3, 90).items() if i == first}
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "A b c d e f g"), (3, ""), (3, ""), (3, "other words"), (4, None)]
+    left = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, left), key=str) == [(1, "a b c d e f g"), (3, ""), (3, "other words"), (4, None)]
+
+
 def test_repeated_lines(spark, corpus):
     seen, expected = set(), {}
     for doc_id, text in corpus:
