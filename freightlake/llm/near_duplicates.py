@@ -15,7 +15,7 @@ corpus is thinned out by five words and 80%.
    the least one, which brings similar documents together.
 4. At first the sets inside each group are compared, and those linked form components.
    The matrix of shingles and groups then tells where components may still be linked:
-   those that share a shingle but no group. For each shingle, the component with most of
+   those that share a shingle and may be alike by size, but share no group. For each shingle, the component with most of
    its sets is the main one. First one set of each other component is compared with one
    of the main component, which joins what is left of large classes. Next every set
    outside the main component visits it. What then remains apart meets under the
@@ -38,6 +38,7 @@ corpus is thinned out by five words and 80%.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -151,16 +152,30 @@ def describe(documents: DataFrame, ranks: np.ndarray, width: int, percent: int)
     return documents.mapInArrow(read, "doc_id long, size long, a long, b long, slots binary, head array<long>")
 
 
-def _shared_heads(classes: DataFrame) -> DataFrame:
-    """doc_id, size, shingle and group for each of the first shingles that several sets have; the group is the set's least one."""
+def _groups(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of sets that share a first shingle, and the shingles that several groups share.
+
+    The first frame has doc_id and group, the least of the set's shared shingles; the second has doc_id, shingle
+    and group. Sizes of linked sets differ by the factor 100 / ``percent`` at most. So sets are sorted into
+    steps of that factor, and a shingle counts as shared only by sets of the same or the next step.
+    """
     heads = classes.select("doc_id", "size", F.explode("head").alias("shingle"))
-    shared = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-    heads = saved(heads.join(shared, "shingle"), "shared-shingles")
-    return heads.join(heads.groupBy("doc_id").agg(F.min("shingle").alias("group")), "doc_id")
+    several = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    heads = saved(heads.join(several, "shingle"), "shared-shingles")
+    step = F.floor(F.log("size") / math.log(100.001 / percent))
+    heads = heads.select("doc_id", "shingle", step.alias("own"), F.explode(F.array(step, step + 1)).alias("step"))
+    heads = heads.select("doc_id", F.xxhash64("shingle", "step").alias("shingle"), (F.col("own") == F.col("step")).alias("own"))
+    # Sets that are all of the step before have met there already.
+    several = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("new")).filter("n > 1 AND new").select("shingle")
+    heads = saved(heads.join(several, "shingle").select("doc_id", "shingle"), "shared-by-size")
+    groups = saved(heads.groupBy("doc_id").agg(F.min("shingle").alias("group")), "groups")
+    heads = heads.join(groups, "doc_id")
+    apart = heads.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("shingle")
+    return groups, heads.join(apart, "shingle")
 
 
 def _open_shingles(heads: DataFrame, linked: DataFrame) -> DataFrame:
-    """The rows of :func:`_shared_heads` whose shingle still joins several components that did not meet in one group.
+    """The rows of doc_id, shingle and group whose shingle still joins several components that did not meet in one group.
 
     Adds the set's component and the shingle's ``main`` one, which most of its sets are in.
     """
@@ -354,10 +369,10 @@ def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     documents = documents.select("doc_id", "text")
     rows = saved(describe(documents, shingle_ranks(documents, width), width, percent), "shingle-sets")
     classes = rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head"))
-    heads = saved(_shared_heads(classes), "groups")
-    members = heads.filter("shingle = group").select("doc_id", "group", F.lit(True).alias("member"))
+    members, heads = _groups(classes, percent)
     several = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
-    links = _meet(documents, rows, members.join(several, "group", "left_semi").select("doc_id", "group", "member"), None, width, percent)
+    first = members.join(several, "group", "left_semi").select("doc_id", "group", F.lit(True).alias("member"))
+    links = _meet(documents, rows, first, None, width, percent)
     linked = components(links)
     left = _open_shingles(heads, linked)
     if not left.isEmpty():
