@@ -47,17 +47,18 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
     return reader.parquet(path)
 
 
+def refuse_difference(existing: StructType, incoming: StructType, table: str, ignore: Sequence[str] = ()) -> None:
+    """Raise :class:`SchemaRefused` when names or types of the columns differ."""
+    want, got = ({(f.name, f.dataType.simpleString()) for f in s.fields if f.name not in ignore} for s in (existing, incoming))
+    if want != got:
+        raise SchemaRefused(f"columns differ from {table}: new or changed {sorted(got - want)}, missing {sorted(want - got)}")
+
+
 def check_same_columns(spark: SparkSession, df: DataFrame, path: str, ignore: Sequence[str] = ()) -> None:
     """Refuse ``df`` when its columns (names and types) differ from the table at ``path``."""
     existing = read_if_exists(spark, path)
-    if existing is None:
-        return
-    want = [(f.name, f.dataType.simpleString()) for f in existing.schema.fields if f.name not in ignore]
-    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in ignore]
-    if sorted(want) != sorted(got):
-        added = sorted(set(got) - set(want))
-        removed = sorted(set(want) - set(got))
-        raise SchemaRefused(f"columns differ from {path}: new or changed {added}, missing {removed}")
+    if existing is not None:
+        refuse_difference(existing.schema, df.schema, path, ignore)
 
 
 def append_runs(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

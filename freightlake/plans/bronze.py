@@ -2,28 +2,25 @@
 
 Rows keep their source columns unchanged and gain ``ingestion_timestamp`` (the
 run's landing time), ``source_system`` and ``pipeline_run_id`` (the landing
-run). Tables are partitioned by ``source_system`` and ``landing_date`` (the
-day the run landed), which keeps partitions few and large: a day holds all
-runs that landed on it.
-
-Exactly once: the audit log is the record of ingested runs. Runs already in
-it are skipped (anti join). An ingest rewrites each landing day that has a
-new run, from all of that day's landed runs (dynamic partition overwrite), so
-rows of runs ingested earlier that day are written again unchanged rather than
-twice. Data is written before the audit rows, so a job that stopped between
-the two writes rewrites the same day partitions on restart. This relies on
-landed data being retained, which is the landing layer's purpose.
+run).
+
+Exactly once: every ingest is a data folder of its own, which counts from the
+moment that the table's list names it (see ``operators/run_table.py``). The list
+also holds how far each run has been ingested; it is the audit log as well. Rows of
+a run that land after an ingest are added by the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.functions.parsing import epoch_seconds
 from freightlake.operators import sinks
+from freightlake.operators.run_table import RunTable
 from freightlake.params import ts_lit
 from freightlake.sources.landed import LANDING_COLUMNS
 
@@ -36,7 +33,6 @@ SOURCE_SYSTEMS = {
     "master_records": "master_data",
 }
 AUDIT_COLUMNS = ["ingestion_timestamp", "source_system", "pipeline_run_id"]
-PARTITION_COLUMNS = ["source_system", "landing_date"]
 SUCCESS = "SUCCESS"
 # Hours between the scheduled landings of each source; weekly ones begin on Monday.
 SCHEDULE_HOURS = {"orders": 4, "shipment_tracking": 24, "warehouse_inventory": 24, "carrier_master": 168, "master_data": 168}
@@ -97,55 +93,51 @@ class RawLayer:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table_path(self, source_system: str) -> str:
-        return f"{self.root}/{source_system}"
-
-    @property
-    def audit_path(self) -> str:
-        return f"{self.root}/_audit_log"
+    def runs_of(self, source_system: str) -> RunTable:
+        """The stored table of a source."""
+        return RunTable(self.spark, f"{self.root}/{source_system}")
 
-    def audit_log(self) -> DataFrame | None:
-        return sinks.read_if_exists(self.spark, self.audit_path)
+    def audit_log(self) -> DataFrame:
+        """One row per source and ingested run."""
+        logs = [self.runs_of(s).runs().withColumn("source_system", F.lit(s)) for s in SOURCE_SYSTEMS.values()]
+        return (reduce(DataFrame.union, logs).groupBy("source_system", "pipeline_run_id")
+                .agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"), F.sum("records_written").alias("records_written"))
+                .select("source_system", "pipeline_run_id", "ingestion_timestamp", F.lit(SUCCESS).alias("status"), "records_written"))
 
     def table(self, source_system: str) -> DataFrame | None:
-        df = sinks.read_if_exists(self.spark, self.table_path(source_system))
-        if df is None:
-            return None
-        src = [c for c in df.columns if c not in AUDIT_COLUMNS and c != "landing_date"]
-        return df.select(*src, *AUDIT_COLUMNS)
+        """All ingested rows of a source, audit columns last; None before the first ingest."""
+        rows = self.runs_of(source_system).rows()
+        return None if rows is None else rows.select(*[c for c in rows.columns if c not in AUDIT_COLUMNS], *AUDIT_COLUMNS)
 
-    def ingest(self, landed: DataFrame, source_system: str) -> int:
-        """Ingest the runs of ``landed`` not yet in the audit log; returns rows ingested.
+    def ingest(self, landed: DataFrame, source_system: str, file_per_run: bool = False) -> int:
+        """Ingest the rows of ``landed`` that are not in the table yet; returns their number.
 
         Raises :class:`~freightlake.operators.sinks.SchemaRefused` when the
         columns differ from the existing table; then nothing is written.
         """
-        log = self.audit_log()
-        new = landed
-        if log is not None:
-            done = log.where(F.col("source_system") == source_system).select(F.col("pipeline_run_id").alias("landing_run"))
-            new = landed.join(done, "landing_run", "left_anti")
-        audit = audit_rows(stamp_audit(new, source_system))
-        # One summary row per new landing run: bounded by the run count, not the data.
-        counts = audit.collect()
-        if not counts:
+        table = self.runs_of(source_system)
+        done = table.runs().groupBy(F.col("pipeline_run_id").alias("landing_run")).agg(F.max("ingestion_timestamp").alias("_until"))
+        new = landed.join(done, "landing_run", "left").where(F.col("_until").isNull() | (F.col("landed_at") > F.col("_until")))
+        stamped = stamp_audit(new.drop("_until"), source_system)
+        if stamped.isEmpty():
             return 0
-        # Days are rewritten whole: every day with rows of a new run, and what is stored of runs that have left landing.
-        days = [r[0] for r in new.select(F.to_date("landed_at")).distinct().collect()]
-        stamped = stamp_audit(landed.where(F.to_date("landed_at").isin(days)), source_system)
-        stored = self.table(source_system) if log is not None else None
+        stored = table.rows()
         if stored is not None:
-            sinks.check_same_columns(self.spark, stamped, self.table_path(source_system), ignore=PARTITION_COLUMNS)
-            landed_runs = landed.select(F.col("landing_run").alias("pipeline_run_id")).distinct()
-            logged = done.select(F.col("landing_run").alias("pipeline_run_id"))
-            gone = (stored.where((F.col("source_system") == source_system) & F.to_date("ingestion_timestamp").isin(days))
-                    .join(landed_runs, "pipeline_run_id", "left_anti").join(logged, "pipeline_run_id", "left_semi"))
-            stamped = stamped.unionByName(gone)
-        stamped = stamped.withColumn("landing_date", F.to_date("ingestion_timestamp"))
-        sinks.append_runs(self.spark, stamped, self.table_path(source_system), PARTITION_COLUMNS)
-        self.spark.createDataFrame(counts, audit.schema).write.mode("append").parquet(self.audit_path)
-        return sum(r["records_written"] for r in counts)
+            sinks.refuse_difference(stored.schema, stamped.schema, source_system)
+        return table.add(stamped, file_per_run)
 
     def ingest_all(self, landed_by_table: dict[str, DataFrame]) -> dict[str, int]:
         """Ingest several landed tables; keys are landed table names."""
         return {t: self.ingest(df, SOURCE_SYSTEMS[t]) for t, df in landed_by_table.items()}
+
+    def compact(self) -> DataFrame:
+        """Rewrite the small files of every table; runs, rows, and data files before and after, by source."""
+        counts = []
+        for source in SOURCE_SYSTEMS.values():
+            table = self.runs_of(source)
+            before = table.files()
+            if before:
+                table.compact()
+                runs, rows = table.rows().agg(F.count_distinct("pipeline_run_id"), F.count(F.lit(1))).first()
+                counts.append((source, runs, rows, before, table.files()))
+        return self.spark.createDataFrame(counts, "source_system string, runs bigint, rows bigint, files_before bigint, files_after bigint")

@@ -2,8 +2,8 @@
 
 Layout under the warehouse root (all Parquet):
 
-    raw/<source_system>/source_system=…/pipeline_run_id=…   append-only raw tables
-    raw/_audit_log                                        one row per ingested run
+    raw/<source_system>/load=…/source_system=…            append-only raw tables, one folder per ingest
+    raw/<source_system>/_lists                            folders in use and the runs they hold
     silver/orders, silver/orders_at_risk, silver/_quarantine/orders,
     silver/shipments, silver/inventory                    partitioned by load_date
     silver/dim_customer/v…, silver/dim_product/v…         one folder per dimension version
@@ -147,19 +147,16 @@ class Warehouse:
         return sinks.read_if_exists(self.spark, self.path("state", "order_log"), ORDER_LOG_SCHEMA)
 
     def _raw_order_runs(self, runs: list) -> DataFrame:
-        """Raw order rows of the given runs, reading only their landing-day partitions."""
-        days = sorted({r["ingestion_timestamp"].date() for r in runs})
-        names = [r["pipeline_run_id"] for r in runs]
-        raw = sinks.read_table(self.spark, self.raw.table_path(bronze.SOURCE_SYSTEMS["order_feed"]))
-        picked = raw.where(F.col("landing_date").isin(days) & F.col("pipeline_run_id").isin(names))
-        return bronze.as_landed(picked.drop("landing_date"))
+        """Raw order rows of the given runs; files of other landing times are skipped."""
+        times = [r["ingestion_timestamp"] for r in runs]
+        raw = self.raw.table(bronze.SOURCE_SYSTEMS["order_feed"]).where(F.col("ingestion_timestamp") <= ts_lit(max(times)))
+        return bronze.as_landed(raw.where(F.col("pipeline_run_id").isin([r["pipeline_run_id"] for r in runs])))
 
     def order_state(self, params: RunParams) -> tuple[DataFrame, DataFrame]:
         """Newest valid version per order and all rejected rows, over the runs landed by A.
 
         Incremental: the stored state holds the newest valid version of every
-        order seen so far; only runs ingested since are read (by landing-day
-        partition) and folded in, and their rejected rows are kept per landing
+        order seen so far; only runs ingested since are read and folded in, and their rejected rows are kept per landing
         day. If the state already holds runs landed after A (a replay of an
         earlier run time), both are rebuilt from the raw table instead and the
         state is left as it is.
@@ -173,7 +170,8 @@ class Warehouse:
                                            & (F.col("ingestion_timestamp") <= a))
         version, current = 0, None
         if log is not None:
-            audit = audit.join(log.select(F.col("landing_run").alias("pipeline_run_id")), "pipeline_run_id", "left_anti")
+            folded = log.select(F.col("landing_run").alias("pipeline_run_id"), F.col("landed_at").alias("ingestion_timestamp"))
+            audit = audit.join(folded, ["pipeline_run_id", "ingestion_timestamp"], "left_anti")
             latest = log.orderBy(F.col("version").desc()).limit(1).collect()
             if latest:
                 version, current = latest[0]["version"], latest[0]["path"]
