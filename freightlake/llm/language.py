@@ -4,9 +4,9 @@ The network reads UTF-8 bytes in windows of :data:`SPAN`, once forwards and once
 backwards, and gives every position a probability for each language. A
 document's probabilities are the mean over all positions of its whole text.
 
-Training runs in numpy by backpropagation through time. Its data are excerpts of
+Training runs in numpy by backpropagation through time. Its data are the whole texts of
 about :data:`SAMPLE` documents per language, chosen by a hash of their id from
-the labelled rows outside the held-out part; excerpts start anywhere in a text.
+the labelled rows outside the held-out part.
 The model has a few thousand numbers, so it goes to every task as it is.
 """
 
@@ -23,10 +23,9 @@ from freightlake.llm.wordhash import blocks
 
 SPAN = 64
 WIDTH = 8
-SAMPLE = 400
-EXCERPT = 1500
+SAMPLE = 100
 BATCH = 256
-PASSES = 5
+PASSES = 2
 UNKNOWN = "und"
 
 Weights = dict[str, np.ndarray]
@@ -135,25 +134,24 @@ def train(windows: np.ndarray, labels: np.ndarray, classes: int) -> Weights:
     return w
 
 
-def excerpts(labelled: DataFrame) -> DataFrame:
-    """lang and a piece of text for about :data:`SAMPLE` documents of each language of doc_id, text and lang."""
+def sample(labelled: DataFrame) -> DataFrame:
+    """lang and text of about :data:`SAMPLE` documents of each language, from rows of doc_id, text and lang."""
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, SAMPLE / n).otherwise(share)
-    spot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)
-    return labelled.filter(chosen).select("lang", F.substring(F.col("text"), spot + 1, F.lit(EXCERPT)).alias("text"))
+    return labelled.filter(chosen).select("lang", "text")
 
 
 def fit(labelled: DataFrame) -> tuple[Weights, list[str]]:
     """Train on labelled rows (doc_id, text, lang); returns the weights and the languages in order."""
-    rows = sorted((r[0], r[1].encode()) for r in excerpts(labelled).collect())
+    rows = sorted((r[0], r[1].encode()) for r in sample(labelled).collect())
     names = sorted({lang for lang, _ in rows})
     windows, labels = [], []
     for lang, text in rows:
-        for at in range(0, max(1, len(text) - SPAN + 1), 5 * SPAN):
+        for at in range(0, len(text), SPAN):
             windows.append(np.frombuffer(text[at:at + SPAN].ljust(SPAN), dtype=np.uint8))
             labels.append(names.index(lang))
     if not rows:
