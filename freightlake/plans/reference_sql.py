@@ -19,14 +19,14 @@ def _ts(col: str) -> str:
             f"THEN TRY_CAST(replace({col}, 'T', ' ') AS TIMESTAMP) END")
 
 
-def _std(col: str, vocab: dict[str, tuple[str, ...]]) -> str:
+def std(col: str, vocab: dict[str, tuple[str, ...]]) -> str:
     whens = " ".join(
         f"WHEN upper({col}) IN ({', '.join(repr(s) for s in spellings)}) THEN '{std}'"
         for std, spellings in vocab.items())
     return f"CASE {whens} ELSE 'UNKNOWN' END"
 
 
-_ORDER_VOCAB = {
+ORDER_VOCABULARY = {
     "SHIPPED": ("SHIPPED", "SHP", "S", "DISPATCHED"),
     "DELIVERED": ("DELIVERED", "DEL", "D"),
     "IN_TRANSIT": ("IN_TRANSIT", "INTRANSIT", "IT", "IN TRANSIT"),
@@ -42,18 +42,18 @@ _EVENT_VOCAB = {
 }
 
 
-def _half_away(num: str, den: str) -> str:
+def half_away(num: str, den: str) -> str:
     """round(num/den) half away from zero on integers."""
     return f"(sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) // (2 * abs({den}))))"
 
 
 def _pct(part: str, whole: str, prec: int = 5) -> str:
-    return (f"CASE WHEN {whole} = 0 THEN NULL ELSE CAST({_half_away(f'CAST({part} AS HUGEINT) * 10000', whole)} "
+    return (f"CASE WHEN {whole} = 0 THEN NULL ELSE CAST({half_away(f'CAST({part} AS HUGEINT) * 10000', whole)} "
             f"AS DECIMAL(38,0)) / 100 END::DECIMAL({prec},2)")
 
 
 def _mean2(h_sum: str, n: str, prec: int) -> str:
-    return f"CASE WHEN {n} = 0 THEN NULL ELSE (CAST({_half_away(h_sum, n)} AS DECIMAL(38,0)) / 100)::DECIMAL({prec},2) END"
+    return f"CASE WHEN {n} = 0 THEN NULL ELSE (CAST({half_away(h_sum, n)} AS DECIMAL(38,0)) / 100)::DECIMAL({prec},2) END"
 
 
 def orders_cte(a: str = A, load: str = L) -> str:
@@ -82,10 +82,10 @@ newest_orders AS (
     FROM valid_orders) WHERE rn = 1),
 silver_orders AS (
   SELECT order_id, customer_id, product_id, warehouse_id, order_status,
-         {_std('order_status', _ORDER_VOCAB)} AS order_status_std,
+         {std('order_status', ORDER_VOCABULARY)} AS order_status_std,
          p_placed AS order_placed_at, p_expected AS expected_delivery, p_event AS event_timestamp,
          order_updated_at, quantity, unit_price, promo_code, customer_segment, {{L}} AS load_date,
-         ({_std('order_status', _ORDER_VOCAB)} IN ('PENDING', 'IN_TRANSIT', 'SHIPPED')
+         ({std('order_status', ORDER_VOCABULARY)} IN ('PENDING', 'IN_TRANSIT', 'SHIPPED')
           AND (CAST(floor(epoch({{A}})) AS BIGINT) - CAST(floor(epoch(p_placed)) AS BIGINT)) / 3600.0 > 48)
            AS sla_breach_flag
   FROM newest_orders)"""
@@ -125,10 +125,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY order_id, p_event ORDER BY order
 SELECT order_id, p_event AS event_timestamp, order_status, order_updated_at, landing_run, rows_merged
 FROM r WHERE rn = 1"""
 
-ORDER_STATUS_VOCABULARY_SQL = f"""SELECT order_status, {_std('order_status', _ORDER_VOCAB)} AS order_status_std,
+ORDER_STATUS_VOCABULARY_SQL = f"""SELECT order_status, {std('order_status', ORDER_VOCABULARY)} AS order_status_std,
        count(*) AS rows FROM order_feed WHERE landed_at <= {A} GROUP BY order_status"""
 
-EVENT_TYPE_VOCABULARY_SQL = f"""SELECT event_type, {_std('event_type', _EVENT_VOCAB)} AS event_type_std,
+EVENT_TYPE_VOCABULARY_SQL = f"""SELECT event_type, {std('event_type', _EVENT_VOCAB)} AS event_type_std,
        count(*) AS rows FROM tracking_events WHERE landed_at <= {A} GROUP BY event_type"""
 
 CARRIER_CTE = f"""
@@ -141,13 +141,13 @@ DIM_CARRIER_SCD1_SQL = f"WITH {CARRIER_CTE} SELECT * FROM dim_carrier"
 
 SHIPMENTS_CTE = f"""{CARRIER_CTE},
 events AS (
-  SELECT shipment_id, order_id, carrier_id, {_std('event_type', _EVENT_VOCAB)} AS event_type_std,
+  SELECT shipment_id, order_id, carrier_id, {std('event_type', _EVENT_VOCAB)} AS event_type_std,
          {_ts('event_timestamp')} AS event_timestamp, location, carrier_zone
   FROM tracking_events WHERE landed_at <= {A}),
 ms AS (
   SELECT shipment_id, pickup_ts, delivery_ts, delivered_scans,
     CASE WHEN pickup_ts IS NULL OR delivery_ts IS NULL THEN NULL ELSE
-      (CAST({_half_away('(CAST(floor(epoch(delivery_ts)) AS BIGINT) - CAST(floor(epoch(pickup_ts)) AS BIGINT))', '864')}
+      (CAST({half_away('(CAST(floor(epoch(delivery_ts)) AS BIGINT) - CAST(floor(epoch(pickup_ts)) AS BIGINT))', '864')}
        AS DECIMAL(38,0)) / 100)::DECIMAL(8,2) END AS transit_days
   FROM (SELECT shipment_id,
           min(CASE WHEN event_type_std = 'PICKED_UP' THEN event_timestamp END) AS pickup_ts,
@@ -314,12 +314,12 @@ kpi_ff AS (
          count(*) FILTER (WHERE order_status_std = 'DELIVERED') AS fulfilled_orders,
          (sum(CAST(order_value * 100 AS HUGEINT)) / 100)::DECIMAL(16,2) AS total_order_value,
          sum(CAST(order_value * 100 AS HUGEINT)) AS vh,
-         {_half_away("CAST(count(*) FILTER (WHERE order_status_std = 'DELIVERED') AS HUGEINT) * 10000", 'count(*)')} AS rh
+         {half_away("CAST(count(*) FILTER (WHERE order_status_std = 'DELIVERED') AS HUGEINT) * 10000", 'count(*)')} AS rh
   FROM fo GROUP BY year, month, wh_region),
 kpi_fulfilment AS (
   SELECT year, month, region, total_orders, fulfilled_orders, total_order_value,
          (CAST(rh AS DECIMAL(38,0)) / 100)::DECIMAL(5,2) AS fulfilment_rate,
-         (CAST({_half_away('vh * (10000 - rh)', '10000')} AS DECIMAL(38,0)) / 100)::DECIMAL(16,2) AS revenue_at_risk
+         (CAST({half_away('vh * (10000 - rh)', '10000')} AS DECIMAL(38,0)) / 100)::DECIMAL(16,2) AS revenue_at_risk
   FROM kpi_ff)"""
 
 KPI_FULFILMENT_RATE_SQL = f"WITH {KPI_FULFILMENT_CTE} SELECT * FROM kpi_fulfilment"
@@ -573,7 +573,7 @@ REFERENCE_SQL.update({
 })
 
 ORDER_STATUS_TRANSITIONS_SQL = f"""WITH d AS ({DEDUPE_ORDER_EVENTS_SQL}),
-s AS (SELECT order_id, event_timestamp, {_std('order_status', _ORDER_VOCAB)} AS status FROM d
+s AS (SELECT order_id, event_timestamp, {std('order_status', ORDER_VOCABULARY)} AS status FROM d
       WHERE event_timestamp IS NOT NULL AND order_id IS NOT NULL),
 k AS (SELECT *, lag(status) OVER w AS from_status, lag(event_timestamp) OVER w AS from_time FROM s
       WHERE status <> 'UNKNOWN' WINDOW w AS (PARTITION BY order_id ORDER BY event_timestamp)),

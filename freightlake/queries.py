@@ -16,7 +16,7 @@ from freightlake.functions.vocab import EVENT_TYPE_VOCABULARY, ORDER_STATUS_VOCA
 from freightlake.operators import sinks
 from freightlake.operators.dedupe import merge_copies
 from freightlake.params import DEFAULT_SNAPSHOT_DAY, DEFAULT_WATERMARK, RunParams
-from freightlake.plans import analyst, bronze, gold, inventory, kpis, reports, shipments
+from freightlake.plans import analyst, bronze, gold, inventory, kpis, order_history, reports, shipments
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
 from freightlake.plans.jobs import Warehouse
@@ -24,6 +24,7 @@ from freightlake.plans.star import StarBuild
 from freightlake.session import fresh_folder
 from freightlake.sources import landed
 from freightlake.sources.incremental import WatermarkStore, extract_increment
+from freightlake.streaming.sla_alerts import run_alerts
 
 
 def _star(spark: SparkSession, base: str) -> StarBuild:
@@ -358,3 +359,40 @@ def late_tracking_lines(spark: SparkSession, base: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Order status changes that go backwards in the lifecycle or leave a final status."""
     return order_plans.status_transitions(dedupe_order_events(spark, base))
+
+
+# Orders through time. The caller may set load dates and run times.
+
+def sales_by_tier_history(spark: SparkSession, base: str, params: RunParams = RunParams()) -> DataFrame:
+    """Monthly orders and value by the loyalty tier and category that were valid when each order was placed."""
+    s = StarBuild(spark, base, params)
+    return order_history.sales_by_tier(s.silver_orders.orders, s.dim_customer, s.dim_product)
+
+
+def order_changes_between_loads(spark: SparkSession, base: str, before: RunParams = RunParams(dt.date(2026, 6, 29)),
+                                after: RunParams = RunParams(dt.date(2026, 6, 30))) -> DataFrame:
+    """New orders and those whose status or SLA flag changed between two loads."""
+    return order_history.changes_between(landed.read_landed(spark, base, landed.ORDER_FEED, after.run_time), before, after)
+
+
+def order_to_delivery(spark: SparkSession, base: str, params: RunParams = RunParams()) -> DataFrame:
+    """Every order from placement through its shipments to delivery, with lead time and whether the promise was kept."""
+    s = StarBuild(spark, base, params)
+    milestones = shipments.milestones(shipments.standardise_events(s.raw_tracking))
+    return order_history.order_to_delivery(s.silver_orders.orders, s.raw_tracking, milestones)
+
+
+def unmatched_references(spark: SparkSession, base: str, params: RunParams = RunParams()) -> DataFrame:
+    """Ids that orders and shipments refer to but no dimension or order holds."""
+    s = StarBuild(spark, base, params)
+    held = {"customer": s.dim_customer.where("is_current").select("customer_id"), "product": s.dim_product.where("is_current").select("product_id"),
+            "warehouse": s.dim_warehouse.select("warehouse_id"), "carrier": s.dim_carrier.select("carrier_id"),
+            "order": s.silver_orders.orders.select("order_id")}
+    return order_history.unmatched_references(s.silver_orders.orders, s.raw_tracking, held)
+
+
+def sla_alert_log(spark: SparkSession, base: str, run_time: dt.datetime = RunParams().run_time) -> DataFrame:
+    """One alert per open order before its SLA runs out, from the order feed read as a stream."""
+    feed = landed.table_path(base, landed.ORDER_FEED)
+    # As a pattern, since a stream takes a single file only so.
+    return run_alerts(spark, f"{feed}*", spark.read.parquet(feed).schema, fresh_folder(spark, "sla-alerts"), run_time)
