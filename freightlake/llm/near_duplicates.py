@@ -159,8 +159,10 @@ def _groups(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     and group. Sizes of linked sets differ by the factor 100 / ``percent`` at most. So sets are sorted into
     steps of that factor, and a shingle counts as shared only by sets of the same or the next step.
     """
-    heads = classes.select("doc_id", "size", F.explode("head").alias("shingle"))
-    several = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    # Counting and joining share one shuffle, as both use all columns.
+    heads = classes.select("doc_id", "size", F.explode("head").alias("shingle")).repartition("shingle")
+    row = F.struct("doc_id", "size")
+    several = heads.groupBy("shingle").agg(F.min(row).alias("first"), F.max(row).alias("last")).filter("first < last").select("shingle")
     heads = saved(heads.join(several, "shingle"), "shared-shingles")
     step = F.floor(F.log("size") / math.log(100.001 / percent))
     heads = heads.select("doc_id", "shingle", step.alias("own"), F.explode(F.array(step, step + 1)).alias("step"))
@@ -368,7 +370,8 @@ def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     rows = saved(describe(documents, shingle_ranks(documents, width), width, percent), "shingle-sets")
-    classes = rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"), F.first("head").alias("head"))
+    one_of_each = saved(rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "classes")
+    classes = rows.join(one_of_each, "doc_id", "left_semi").select("doc_id", "size", "head")
     members, heads = _groups(classes, percent)
     several = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
     first = members.join(several, "group", "left_semi").select("doc_id", "group", F.lit(True).alias("member"))
