@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.llm.components import components
+from freightlake.llm.tables import saved
 
 #: Rules by host and path, with whether the page is allowed.
 RULES: dict[str, str] = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -59,14 +60,35 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat_ws("?", plain, F.when(kept != "", kept)))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments worked out; ``..`` at the top is ignored."""
+    segments = F.split(F.regexp_replace(path, r"(/\.{1,2})$", "$1/"), "/")
+    kept = F.aggregate(F.slice(segments, 2, F.size(segments)), F.array().cast("array<string>"), lambda done, x: (
+        F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(x == ".", done).otherwise(F.concat(done, F.array(x)))))
+    return F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
+def resolve(link: Column, url: Column) -> Column:
+    """The whole URL that ``link`` means on the page ``url``; null for other schemes, such as ``mailto:``, and on a page without a host."""
+    scheme, own = F.regexp_extract(url, r"(?s)^(.*?)://", 1), path(url)
+    site = F.concat(scheme, F.lit("://"), host(url))
+    target, rest = F.regexp_extract(link, r"(?s)^[^?#]*", 0), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.when(own == "", "/").otherwise(F.regexp_extract(own, r"(?s)^.*/", 0))
+    within = (F.when(target == "", own).when(target.startswith("/"), _without_dots(target))
+              .otherwise(_without_dots(F.concat(folder, target))))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when((host(url) == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
+            .otherwise(F.concat(site, within, rest)))
+
+
 def named_addresses(html: Column, url: Column) -> Column:
-    """URLs that a page names as its canonical address or refreshes to; a relative one is taken from the page's host."""
+    """URLs that a page names as its canonical address or refreshes to, relative ones resolved against the page's own."""
     tags = F.regexp_extract_all(html, F.lit(r"(?is)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>|<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>)"), 1)
     found = F.transform(tags, lambda x: F.coalesce(
         F.nullif(F.regexp_extract(x, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1), F.lit("")),
         F.regexp_extract(x, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    whole = F.transform(found, lambda x: F.when(x.contains("://"), x).when(x.startswith("/"), F.concat(F.lit("http://"), host(url), x)))
-    return F.filter(whole, lambda x: x.isNotNull())
+    return F.filter(F.transform(F.filter(found, lambda x: x != ""), lambda x: resolve(x, url)), lambda x: x.isNotNull())
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -76,6 +98,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     judged = judged.withColumn("rule", best_rule(F.col("host"), F.col("path"), rules))
     allowed = functools.reduce(lambda a, b: a | b, [F.col("rule") == r for r, v in rules.items() if v == "allow"], F.lit(False))
     judged = judged.withColumn("own", F.when(F.col("rule").isNotNull(), F.when(allowed, "allow").otherwise("block")))
+    judged = saved(judged, "judged-pages")  # the pages' HTML is read once, here
 
     links = judged.select("address", F.explode("names").alias("url")).select("address", address(F.col("url")).alias("other"), "url")
     joined = components(links.select("address", "other")).withColumnRenamed("node", "address")

@@ -9,10 +9,12 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from freightlake.llm import bpe, language, language_model, quality, tool_calls, url_filter
 from freightlake.llm.wordhash import blocks
@@ -158,6 +160,50 @@ def test_url_verdicts_follow_links(spark):
                    8: ("d.org", "/2", None, "allow"), 9: ("x.example.com", "/en/a", "example.com/en/", "block")}
 
 
+def test_relative_links_are_resolved_as_browsers_do(spark):
+    links = ["//b.net/es/1", "z.html", "/es/1", "?p=1", "#top", "../up/./x", "../../../x", "..", "http://o.org/a", "mailto:me@o.org", "a?u=http://o.org/", "./"]
+    pages = ["https://b.net:80/es/y/page.htm?q=/r/s#t", "http://c.org", "nothing"]
+    rows = [(p, x) for p in pages for x in links]
+    found = spark.createDataFrame(rows, "page string, link string").select("page", "link", url_filter.resolve(F.col("link"), F.col("page")).alias("url"))
+    for row in found.collect():
+        lost = row.link.startswith("mailto") or (row.page == "nothing" and not row.link.startswith("http"))
+        joined = "http://c.org#top" if (row.page, row.link) == (pages[1], "#top") else urljoin(row.page, row.link)
+        assert row.url == (None if lost else joined.replace("?q=/r/s#top", "#top")), row
+
+
+def test_relative_canonical_links_carry_block_decisions(spark):
+    page = '<link href={} rel=canonical>'.format
+    rows = [(1, "http://a.org/1", page("//b.net/es/1")), (2, "http://b.net/x/y", page("../es/z.html")), (3, "http://a.org/d/3", page("4")),
+            (4, "http://a.org/d/4", page("http://k.net/es/")), (5, "http://a.org/5", page("mailto:x")), (6, "http://b.net/x/y", None), (6, "http://b.net/x/y", None)]
+    found = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), url_filter.RULES).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "block"), (2, "block"), (3, "block"), (4, "block"), (5, "allow"), (6, "block"), (6, "block")]
+
+
+def test_url_verdicts_equal_a_search_over_the_graph(spark):
+    """Random pages on few addresses, compared with a breadth-first search."""
+    rng = random.Random(7)
+    names = [f"http://h{i}.org/p" for i in range(60)] + [f"http://h{i}.{x}/" for i in range(4) for x in ("net/es", "com")]
+    rows = [(i, rng.choice(names), "".join(f'<link rel="canonical" href="{rng.choice(names)}">' for _ in range(rng.choice((0, 0, 0, 1, 1))))) for i in range(60)]
+    near = {x: {x} for x in names}
+    for _, url, html in rows:
+        for other in re.findall('href="([^"]*)"', html):
+            near[url].add(other)
+            near[other].add(url)
+
+    def verdict(url: str) -> str:
+        own = lambda x: "block" if "net/es" in x else "allow" if ".com" in x else None
+        seen, todo = {url}, [url]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        return own(url) or min(filter(None, map(own, seen)), default="allow")
+
+    found = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), url_filter.RULES).collect()
+    assert {r.page_id: r.verdict for r in found} == {i: verdict(url) for i, url, _ in rows}
+    assert url_filter.judge(spark.createDataFrame([], "page_id long, url string, html string"), url_filter.RULES).count() == 0
+
+
 def test_tool_calls(spark):
     """Invented calls: a chain, a cycle, a repeated identifier, wrong arguments and lone results."""
     calls = [(1, 1, "a", "add", '{"y": 2, "x": 1.5}', None), (1, 3, "b", "add", '{"x": "1", "z": 0}', ["a", "none"]), (1, 5, "c", "add", "[1]", ["b"]),
