@@ -178,21 +178,21 @@ SELECT count(*) AS rows_read, count(*) AS rows_written,
        count(*) FILTER (WHERE event_type_std = 'UNKNOWN') AS unknown_type_rows
 FROM silver_shipments"""
 
-_SLA_MEASURES = f"""count(*) AS total_deliveries,
+SLA_MEASURES = f"""count(*) AS total_deliveries,
        count(*) FILTER (WHERE NOT sla_breached) AS on_time_deliveries,
        {_mean2('sum(CAST(transit_days * 100 AS BIGINT))', 'count(transit_days)', 8)} AS avg_transit_days,
        {_pct('count(*) FILTER (WHERE NOT sla_breached)', 'count(*)')} AS sla_compliance_rate"""
 
 KPI_SLA_COMPLIANCE_SQL = f"""WITH {SHIPMENTS_CTE}
-SELECT year, month, carrier_id, carrier_name, region, {_SLA_MEASURES}
+SELECT year, month, carrier_id, carrier_name, region, {SLA_MEASURES}
 FROM delivered GROUP BY year, month, carrier_id, carrier_name, region"""
 
 DAILY_SLA_COMPLIANCE_SQL = f"""WITH {SHIPMENTS_CTE}
-SELECT date_key, carrier_id, carrier_name, region, {_SLA_MEASURES}
+SELECT date_key, carrier_id, carrier_name, region, {SLA_MEASURES}
 FROM delivered GROUP BY date_key, carrier_id, carrier_name, region"""
 
 SCORECARD_CTE = f"""{SHIPMENTS_CTE},
-kpi AS (SELECT year, month, carrier_id, carrier_name, region, {_SLA_MEASURES}
+kpi AS (SELECT year, month, carrier_id, carrier_name, region, {SLA_MEASURES}
         FROM delivered GROUP BY year, month, carrier_id, carrier_name, region),
 g AS (SELECT carrier_id, carrier_name,
              sum(CAST(sla_compliance_rate * 100 AS BIGINT)) AS rate_h, count(sla_compliance_rate) AS rate_n,

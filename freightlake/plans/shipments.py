@@ -70,14 +70,16 @@ def milestones(events: DataFrame) -> DataFrame:
                       sla_breached(days).alias("sla_breached"), "delivered_scans")
 
 
-def attach_milestones(events: DataFrame) -> DataFrame:
+def attach_milestones(events: DataFrame, *within: str) -> DataFrame:
     """Every event with its shipment's milestones; NULL shipment ids get NULL milestones.
 
+    Columns named in ``within`` keep apart events that belong to different views of one shipment.
+
     One window per shipment, so the events are scanned and shuffled once. Events
     without a shipment are spread by a hash of their other ids and time instead of meeting in one task.
     """
     ts, typ, known = F.col("event_timestamp"), F.col("event_type_std"), F.col("shipment_id").isNotNull()
-    shipment = Window.partitionBy("shipment_id", F.when(~known, F.xxhash64("order_id", "carrier_id", "event_timestamp")))
+    shipment = Window.partitionBy("shipment_id", F.when(~known, F.xxhash64("order_id", "carrier_id", "event_timestamp")), *within)
     return (events
             .withColumns({"pickup_ts": F.min(F.when(known & (typ == PICKED_UP), ts)).over(shipment),
                           "delivery_ts": F.max(F.when(known & (typ == DELIVERED), ts)).over(shipment)})

@@ -19,6 +19,7 @@ from freightlake.params import DEFAULT_SNAPSHOT_DAY, DEFAULT_WATERMARK, RunParam
 from freightlake.plans import analyst, bronze, gold, inventory, kpis, order_history, reports, shipments
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
+from freightlake.plans.carrier_figures import CarrierFigures
 from freightlake.plans.jobs import Warehouse
 from freightlake.plans.star import StarBuild
 from freightlake.session import fresh_folder
@@ -396,3 +397,13 @@ def sla_alert_log(spark: SparkSession, base: str, run_time: dt.datetime = RunPar
     feed = landed.table_path(base, landed.ORDER_FEED)
     # As a pattern, since a stream takes a single file only so.
     return run_alerts(spark, f"{feed}*", spark.read.parquet(feed).schema, fresh_folder(spark, "sla-alerts"), run_time)
+
+
+def carrier_kpi_restatement(spark: SparkSession, base: str, published: RunParams = RunParams(dt.date(2026, 6, 1)),
+                            after: RunParams = RunParams()) -> DataFrame:
+    """Daily and monthly carrier figures, published at one load and refreshed at a later one, and which of them changed."""
+    figures = CarrierFigures(spark, fresh_folder(spark, "carrier-figures"))
+    tracking = landed.read_table(spark, base, landed.TRACKING_EVENTS)
+    for load in (published, after):
+        figures.refresh(tracking, load.run_time)
+    return figures.restatement(published.run_time, after.run_time)
