@@ -8,6 +8,9 @@ Exactly once: every ingest is a data folder of its own, which counts from the
 moment that the table's list names it (see ``operators/run_table.py``). The list
 also holds how far each run has been ingested; it is the audit log as well. Rows of
 a run that land after an ingest are added by the next one.
+
+A run is judged by the columns of its own files. One whose columns differ from the
+table's is refused and listed by :meth:`RawLayer.refused`; the other runs go in.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from freightlake.functions.parsing import epoch_seconds
 from freightlake.operators import sinks
 from freightlake.operators.run_table import RunTable
 from freightlake.params import ts_lit
-from freightlake.sources.landed import LANDING_COLUMNS
+from freightlake.sources.landed import LANDING_COLUMNS, file_columns
 
 # Landed table -> source system name used in the raw layer.
 SOURCE_SYSTEMS = {
@@ -34,6 +37,7 @@ SOURCE_SYSTEMS = {
 }
 AUDIT_COLUMNS = ["ingestion_timestamp", "source_system", "pipeline_run_id"]
 SUCCESS = "SUCCESS"
+_REFUSED = "source_system string, pipeline_run_id string, columns array<string>"
 # Hours between the scheduled landings of each source; weekly ones begin on Monday.
 SCHEDULE_HOURS = {"orders": 4, "shipment_tracking": 24, "warehouse_inventory": 24, "carrier_master": 168, "master_data": 168}
 _A_MONDAY = "1970-01-05 00:00:00"
@@ -109,6 +113,48 @@ class RawLayer:
         rows = self.runs_of(source_system).rows()
         return None if rows is None else rows.select(*[c for c in rows.columns if c not in AUDIT_COLUMNS], *AUDIT_COLUMNS)
 
+    def _new_rows(self, landed: DataFrame, source_system: str) -> DataFrame:
+        done = self.runs_of(source_system).runs().groupBy(F.col("pipeline_run_id").alias("landing_run")).agg(F.max("ingestion_timestamp").alias("_until"))
+        return landed.join(done, "landing_run", "left").where(F.col("_until").isNull() | (F.col("landed_at") > F.col("_until"))).drop("_until")
+
+    def refused(self) -> DataFrame:
+        """Runs refused so far, with the columns in which they differ from their table."""
+        schema = self.spark.createDataFrame([], _REFUSED).schema
+        found = sinks.read_if_exists(self.spark, f"{self.root}/_refused", schema)
+        return self.spark.createDataFrame([], schema) if found is None else found.distinct()
+
+    def _passing(self, path: str, source_system: str, until: dt.datetime) -> DataFrame:
+        """Rows of the landed table at ``path`` up to ``until``, without new runs that have other columns than the raw table.
+
+        The first run in the order of landing sets the columns of a new table. Only footers of
+        files with new rows are read; a table in one file has the same columns for all runs.
+        """
+        due = F.col("landed_at") <= ts_lit(until)
+        stamps = self.spark.read.schema("landing_run string, landed_at timestamp_ntz").parquet(path)
+        if len(stamps.inputFiles()) < 2:
+            return self.spark.read.parquet(path).where(due)
+        runs = (self._new_rows(stamps.where(due).withColumn("file", F.col("_metadata.file_path")), source_system)
+                .groupBy("landing_run").agg(F.min("landed_at").alias("first"), F.collect_set("file").alias("files"))
+                .orderBy("first", "landing_run").collect())  # one row per new run
+        columns = file_columns(self.spark, sorted({f for r in runs for f in r["files"]}))
+        stored = self.runs_of(source_system).rows()
+        table = None if stored is None else {f.name: f.dataType for f in stored.schema if f.name not in AUDIT_COLUMNS}
+        passed, refused = set(), []
+        for run in runs:
+            table = table or columns[run["files"][0]]
+            differs = {name for own in map(columns.get, run["files"]) for name in own.keys() | table.keys() if own.get(name) != table.get(name)}
+            if differs:
+                refused.append((source_system, run["landing_run"], sorted(differs)))
+            else:
+                passed.update(run["files"])
+        if refused:
+            new = self.spark.createDataFrame(refused, _REFUSED).exceptAll(self.refused())
+            sinks.append(new.coalesce(1), f"{self.root}/_refused")
+        if not passed:
+            return stamps.limit(0)
+        rows = self.spark.read.option("basePath", path).parquet(*sorted(passed)).where(due)
+        return rows.where(~F.col("landing_run").isin([r[1] for r in refused])) if refused else rows
+
     def ingest(self, landed: DataFrame, source_system: str, file_per_run: bool = False) -> int:
         """Ingest the rows of ``landed`` that are not in the table yet; returns their number.
 
@@ -116,9 +162,7 @@ class RawLayer:
         columns differ from the existing table; then nothing is written.
         """
         table = self.runs_of(source_system)
-        done = table.runs().groupBy(F.col("pipeline_run_id").alias("landing_run")).agg(F.max("ingestion_timestamp").alias("_until"))
-        new = landed.join(done, "landing_run", "left").where(F.col("_until").isNull() | (F.col("landed_at") > F.col("_until")))
-        stamped = stamp_audit(new.drop("_until"), source_system)
+        stamped = stamp_audit(self._new_rows(landed, source_system), source_system)
         if stamped.isEmpty():
             return 0
         stored = table.rows()
@@ -126,9 +170,9 @@ class RawLayer:
             sinks.refuse_difference(stored.schema, stamped.schema, source_system)
         return table.add(stamped, file_per_run)
 
-    def ingest_all(self, landed_by_table: dict[str, DataFrame]) -> dict[str, int]:
-        """Ingest several landed tables; keys are landed table names."""
-        return {t: self.ingest(df, SOURCE_SYSTEMS[t]) for t, df in landed_by_table.items()}
+    def ingest_table(self, path: str, source_system: str, until: dt.datetime) -> int:
+        """Ingest the new rows of a landed table up to ``until``, except those of refused runs; returns their number."""
+        return self.ingest(self._passing(path, source_system, until), source_system)
 
     def compact(self) -> DataFrame:
         """Rewrite the small files of every table; runs, rows, and data files before and after, by source."""

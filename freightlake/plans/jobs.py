@@ -69,8 +69,7 @@ class Warehouse:
     # Raw layer -----------------------------------------------------------
     def ingest(self, params: RunParams, tables=landed.LANDED_TABLES) -> dict[str, int]:
         """Ingest every landing run landed at or before A and not yet ingested."""
-        frames = {t: landed.read_landed(self.spark, self.landing, t, params.run_time) for t in tables}
-        return self.raw.ingest_all(frames)
+        return {t: self.raw.ingest_table(landed.table_path(self.landing, t), bronze.SOURCE_SYSTEMS[t], params.run_time) for t in tables}
 
     def raw_landed(self, table: str, params: RunParams) -> DataFrame:
         """A raw table as landed rows, limited to runs landed at or before A."""

@@ -9,9 +9,12 @@ landed later are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from freightlake.params import ts_lit
 
@@ -44,3 +47,13 @@ def read_landed(spark: SparkSession, base: str, name: str, as_of: dt.datetime |
     if as_of is None:
         return df
     return df.where(F.col("landed_at") <= ts_lit(as_of))
+
+
+def file_columns(spark: SparkSession, files: Iterable[str]) -> dict[str, dict[str, DataType]]:
+    """The source columns that each of some Parquet files has itself, from their footers."""
+    def own(file: str) -> dict[str, DataType]:
+        return {f.name: f.dataType for f in spark.read.parquet(file).schema if f.name not in LANDING_COLUMNS}
+
+    files = list(files)
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip(files, pool.map(own, files), strict=True))

@@ -28,6 +28,32 @@ def test_run_across_midnight_and_run_gone_from_landing(spark):
     assert layer.ingest(spark.createDataFrame(later, KIND), "orders") == 0
 
 
+def test_runs_with_other_columns_are_refused_and_others_go_in(spark):
+    root = fresh_folder(spark, "t-refused")
+    day = lambda d: dt.datetime(2026, 3, d)
+
+    def land(run: str, d: int, kind: str, *values) -> None:
+        spark.createDataFrame([(*values, run, day(d))], f"{kind}, landing_run string, landed_at timestamp_ntz").coalesce(1).write.mode(
+            "append").parquet(f"{root}/landing")
+
+    both = "order_id string, quantity int"
+    land("r1", 1, both, "a", 1)
+    land("r2", 2, "order_id string", "b")
+    land("r3", 3, f"{both}, gift_note string", "c", 1, "hi")
+    land("r4", 4, "order_id string, quantity string", "d", "1")
+    land("r5", 5, both, "e", None)
+    land("r6", 6, both, "f", 2)
+    land("r6", 6, "order_id string", "g")
+    layer = RawLayer(spark, f"{root}/raw")
+    assert layer.ingest_table(f"{root}/landing", "orders", day(4)) == 1
+    assert layer.ingest_table(f"{root}/landing", "orders", day(9)) == 1
+    assert layer.ingest_table(f"{root}/landing", "orders", day(9)) == 0
+    assert _rows(layer) == ["a", "e"] and "gift_note" not in layer.table("orders").columns
+    assert {r.pipeline_run_id: r["columns"] for r in layer.refused().collect()} == {
+        "r2": ["quantity"], "r3": ["gift_note"], "r4": ["quantity"], "r6": ["quantity"]}
+    assert layer.refused().count() == 4
+
+
 def test_time_with_a_newline_at_its_end_is_null(spark):
     rows = spark.createDataFrame([("2026-01-01 10:00:00\n",), ("2026-01-01 10:00:00",)], "t string")
     assert rows.select(F.count(parse_iso_timestamp("t"))).first()[0] == 1
