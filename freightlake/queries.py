@@ -19,6 +19,7 @@ from freightlake.params import DEFAULT_SNAPSHOT_DAY, DEFAULT_WATERMARK, RunParam
 from freightlake.plans import analyst, bronze, gold, inventory, kpis, order_history, reports, shipments
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
+from freightlake.plans.by_order import OrderBuckets
 from freightlake.plans.carrier_figures import CarrierFigures
 from freightlake.plans.jobs import Warehouse
 from freightlake.plans.star import StarBuild
@@ -407,3 +408,12 @@ def carrier_kpi_restatement(spark: SparkSession, base: str, published: RunParams
     for load in (published, after):
         figures.refresh(tracking, load.run_time)
     return figures.restatement(published.run_time, after.run_time)
+
+
+def orders_shipments_by_order_id(spark: SparkSession, base: str, params: RunParams = RunParams()) -> DataFrame:
+    """Store cleansed orders and shipment events in buckets by order; every event with its order's ids, status and time."""
+    s, root = StarBuild(spark, base, params), fresh_folder(spark, "by-order")
+    stored = OrderBuckets(spark, root.rsplit("/", 1)[-1].replace("-", "_"), root)
+    events = s.silver_shipments.select("shipment_id", "order_id", "carrier_id", "event_type_std", "event_timestamp", "transit_days", "sla_breached")
+    stored.store(s.silver_orders.orders, events)
+    return stored.events_with("customer_id", "product_id", "order_status_std", "order_placed_at")
