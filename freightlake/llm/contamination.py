@@ -35,21 +35,44 @@ MARKS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.Str
 
 
 class WindowSet:
-    """Windows of some benchmark items, by length and hash, with the items that hold them."""
+    """Windows of some benchmark items by length and hash, with their places in the items' words and the items' names.
+
+    It consists of a few arrays and takes about five times the memory of the texts.
+    """
 
     def __init__(self, items: Iterable[tuple[object, str | None]]) -> None:
-        self.items: dict[bytes, set[str | None]] = {}
-        hashes: dict[int, set[int]] = {}
+        self.names: list[str | None] = []
+        texts: list[bytes] = []
+        parts: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        at = 0
         for item, text in items:
             block = next(blocks(pa.array([text or ""])))
             found = words(block, ALNUM)
             n = len(found.starts)
+            if not n:
+                continue
             size = min(n, WINDOW)
-            for i in range(n - size + 1 if n else 0):
-                name = None if item is None else str(item)
-                self.items.setdefault(_window_text(block, found, i, size), set()).add(name)
-                hashes.setdefault(size, set()).add(int(_hashes(found.hashes[i:i + size], {size})[size][0]))
-        self.sorted = {k: np.sort(np.array(list(v), dtype=np.uint64)) for k, v in hashes.items()}
+            lengths = found.ends - found.starts
+            ends = at + np.cumsum(lengths + 1) - 1  # words are joined by one space
+            hashes = _hashes(found.hashes, {size})[size]
+            parts.setdefault(size, []).append((hashes, (ends - lengths)[:n - size + 1].astype(np.int32), ends[size - 1:].astype(np.int32),
+                                               np.full(len(hashes), len(self.names), dtype=np.int32)))
+            self.names.append(None if item is None else str(item))
+            texts.append(_window_text(block, found, 0, n))
+            at = int(ends[-1]) + 1
+        self.text = b" ".join(texts)
+        self.sorted: dict[int, np.ndarray] = {}
+        self.places: dict[int, tuple[np.ndarray, ...]] = {}
+        for size, found_parts in parts.items():
+            hashes, *places = (np.concatenate(x) for x in zip(*found_parts, strict=True))
+            order = np.argsort(hashes)
+            self.sorted[size], self.places[size] = hashes[order], tuple(x[order] for x in places)
+
+    def items(self, size: int, spot: int, text: bytes) -> set[str | None]:
+        """Names of the items that hold the window ``text``, whose hash stands first at ``spot``."""
+        starts, ends, owners = self.places[size]
+        last = int(np.searchsorted(self.sorted[size], self.sorted[size][spot], side="right"))
+        return {self.names[owners[i]] for i in range(spot, last) if self.text[starts[i]:ends[i]] == text}
 
 
 def _window_text(block: Block, found, start: int, size: int) -> bytes:
@@ -79,12 +102,13 @@ def _scan(block: Block, known: WindowSet) -> tuple[np.ndarray, dict[int, Marks]]
         near[(wanted >> np.uint64(48)).astype(np.int64)] = True
         at = np.flatnonzero(near[(values >> np.uint64(48)).astype(np.int64)])
         spot = np.minimum(np.searchsorted(wanted, values[at]), len(wanted) - 1)
-        at = at[wanted[spot] == values[at]]
+        same = wanted[spot] == values[at]
+        at, spot = at[same], spot[same]
         owner = np.searchsorted(found.bounds, at, side="right") - 1
         inside = at + size <= found.bounds[owner + 1]
-        for i, text in zip(at[inside].tolist(), owner[inside].tolist(), strict=True):
+        for i, text, place in zip(at[inside].tolist(), owner[inside].tolist(), spot[inside].tolist(), strict=True):
             first = i - int(found.bounds[text])
-            for item in known.items.get(_window_text(block, found, i, size), ()):
+            for item in known.items(size, place, _window_text(block, found, i, size)):
                 marks.setdefault(text, []).append((first, first + size, item))
     return np.diff(found.bounds), marks
 

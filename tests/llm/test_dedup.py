@@ -142,6 +142,14 @@ def test_repeated_lines(spark, corpus):
     assert any(x[1] for x in expected.values())
 
 
+def test_window_set_stays_small():
+    rng = random.Random(5)
+    items = [(i, " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 8))) for _ in range(500))) for i in range(400)]
+    known = contamination.WindowSet(items)
+    arrays = [*known.sorted.values(), *(x for places in known.places.values() for x in places)]
+    assert len(known.text) + sum(x.nbytes for x in arrays) < 6 * sum(len(text) for _, text in items)
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 25, 200])
 def test_decontamination(spark, corpus, monkeypatch, part_bytes):
     """The same hits, whether the benchmark is sent whole or in parts."""
