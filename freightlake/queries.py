@@ -16,7 +16,7 @@ from freightlake.functions.vocab import EVENT_TYPE_VOCABULARY, ORDER_STATUS_VOCA
 from freightlake.operators import sinks
 from freightlake.operators.dedupe import merge_copies
 from freightlake.params import DEFAULT_SNAPSHOT_DAY, DEFAULT_WATERMARK, RunParams
-from freightlake.plans import analyst, bronze, gold, inventory, kpis, order_history, reports, shipments
+from freightlake.plans import analyst, bronze, gold, inventory, kpis, order_history, reports, shipments, transit
 from freightlake.plans import dimensions as dims
 from freightlake.plans import orders as order_plans
 from freightlake.plans.by_order import OrderBuckets
@@ -417,3 +417,14 @@ def orders_shipments_by_order_id(spark: SparkSession, base: str, params: RunPara
     events = s.silver_shipments.select("shipment_id", "order_id", "carrier_id", "event_type_std", "event_timestamp", "transit_days", "sla_breached")
     stored.store(s.silver_orders.orders, events)
     return stored.events_with("customer_id", "product_id", "order_status_std", "order_placed_at")
+
+
+def transit_leg_times(spark: SparkSession, base: str, params: RunParams = RunParams()) -> DataFrame:
+    """How long shipments take from each kind of scan to the next, per carrier."""
+    return transit.leg_times(shipments.standardise_events(StarBuild(spark, base, params).raw_tracking))
+
+
+def delivery_status_conflicts(spark: SparkSession, base: str, params: RunParams = RunParams()) -> DataFrame:
+    """Orders whose status contradicts the scans of their shipments."""
+    s = StarBuild(spark, base, params)
+    return transit.status_conflicts(s.silver_orders.orders, s.raw_tracking, shipments.milestones(shipments.standardise_events(s.raw_tracking)))
