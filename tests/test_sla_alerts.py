@@ -71,6 +71,19 @@ def test_alerts_equal_a_check_by_check_calculation(spark, parts):
     assert len(expected) > 20
 
 
+def test_alerts_are_the_same_with_one_file_per_batch(spark):
+    """Every batch is folded into the state of the one before, without Python code for single orders."""
+    schema, root = with_landing(ORDER_RECORD), fresh_folder(spark, "t-alerts")
+    rows = sorted(_feed(), key=lambda r: r["landed_at"])
+    for i in range(0, len(rows), 40):  # files in the order of landing
+        part = [tuple(r.get(f.name) for f in schema) for r in rows[i:i + 40]]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    log = sla_alerts.run_alerts(spark, f"{root}/in", schema, root, END, files_per_batch=1).collect()
+    assert {r.order_id: (r.alerted_at, r.already_breached) for r in log} == _expected(rows)
+    state = sla_alerts.judge(spark.createDataFrame([], sla_alerts.STATE), END, 1)
+    assert "Python" not in state._jdf.queryExecution().toString() and "Pandas" not in state._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_dir, folder):
     base = f"{data_dir}/{folder}"
