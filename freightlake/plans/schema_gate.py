@@ -95,7 +95,7 @@ class SchemaGate:
         Only the schemas of runs that are not in the table yet are read, and their rows in one pass.
         """
         stamps = self.spark.read.schema("landed_at timestamp_ntz, landing_run string").parquet(landing).select("*", F.col("_metadata.file_path").alias("file"))
-        waiting = (stamps.join(self.rows.runs().select(F.col("pipeline_run_id").alias("landing_run")), "landing_run", "left_anti")
+        waiting = (stamps.join(F.broadcast(self.rows.runs().select(F.col("pipeline_run_id").alias("landing_run"))), "landing_run", "left_anti")
                    .groupBy("landing_run").agg(F.max("landed_at").alias("landed_at"), F.collect_set("file").alias("files")))
         if until is not None:
             waiting = waiting.where(F.col("landed_at") <= until)
