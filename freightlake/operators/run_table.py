@@ -71,7 +71,7 @@ class RunTable:
         if file_per_run:
             rows.withColumn("run", F.col("pipeline_run_id")).repartition("run").write.partitionBy("source_system", "run").parquet(target)
         else:
-            rows.hint("rebalance").write.partitionBy("source_system").parquet(target)
+            rows.write.partitionBy("source_system").parquet(target)
         # Counted from what was written, so a source that changes meanwhile does no harm.
         written = (self.spark.read.parquet(target).groupBy("pipeline_run_id")
                    .agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"), F.count(F.lit(1)).alias("records_written"))

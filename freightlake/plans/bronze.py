@@ -115,7 +115,8 @@ class RawLayer:
 
     def _new_rows(self, landed: DataFrame, source_system: str) -> DataFrame:
         done = self.runs_of(source_system).runs().groupBy(F.col("pipeline_run_id").alias("landing_run")).agg(F.max("ingestion_timestamp").alias("_until"))
-        return landed.join(done, "landing_run", "left").where(F.col("_until").isNull() | (F.col("landed_at") > F.col("_until"))).drop("_until")
+        # One row per run, so the landed rows need no shuffle.
+        return landed.join(F.broadcast(done), "landing_run", "left").where(F.col("_until").isNull() | (F.col("landed_at") > F.col("_until"))).drop("_until")
 
     def refused(self) -> DataFrame:
         """Runs refused so far, with the columns in which they differ from their table."""

@@ -57,3 +57,17 @@ def test_runs_with_other_columns_are_refused_and_others_go_in(spark):
 def test_time_with_a_newline_at_its_end_is_null(spark):
     rows = spark.createDataFrame([("2026-01-01 10:00:00\n",), ("2026-01-01 10:00:00",)], "t string")
     assert rows.select(F.count(parse_iso_timestamp("t"))).first()[0] == 1
+
+
+def test_new_rows_are_found_without_moving_landed_rows(spark):
+    """Of any size: automatic broadcasts are off here."""
+    layer = RawLayer(spark, fresh_folder(spark, "t-raw-layer"))
+    rows = spark.createDataFrame([("a", "run-1", dt.datetime(2026, 3, 1)), ("b", "run-2", dt.datetime(2026, 3, 2))], KIND)
+    assert layer.ingest(rows.limit(1), "orders") == 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = layer._new_rows(rows, "orders")
+        assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
+        assert [r.order_id for r in new.collect()] == ["b"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
