@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlake.operators import sinks
 from freightlake.params import DEFAULT_SNAPSHOT_DAY, RunParams
 from freightlake.plans import dimensions as dims
 from freightlake.plans import facts, inventory, kpis, orders, shipments
@@ -28,6 +29,12 @@ class StarBuild:
         self.params = params or RunParams()
         self.snapshot_day = snapshot_day
 
+    def store(self, folder: str, *names: str) -> None:
+        """Write the named tables below ``folder``; tables built on them then read them instead of computing them again."""
+        for name in names:
+            sinks.overwrite(getattr(self, name), f"{folder}/{name}")
+            self.__dict__[name] = self.spark.read.parquet(f"{folder}/{name}")
+
     def landed(self, name: str) -> DataFrame:
         return landed.read_landed(self.spark, self.base, name, self.params.run_time)
 
@@ -40,6 +47,10 @@ class StarBuild:
     def silver_orders(self) -> orders.SilverOrders:
         return orders.silver_orders(self.raw_orders, self.params)
 
+    @cached_property
+    def cleansed_orders(self) -> DataFrame:
+        return self.silver_orders.orders
+
     @cached_property
     def raw_tracking(self) -> DataFrame:
         return self.landed(landed.TRACKING_EVENTS)
@@ -80,12 +91,12 @@ class StarBuild:
     # Facts
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(self.silver_orders.orders, self.dim_customer, self.dim_product,
+        return facts.fact_orders(self.cleansed_orders, self.dim_customer, self.dim_product,
                                  self.dim_warehouse)
 
     @cached_property
     def fact_shipments(self) -> DataFrame:
-        return facts.fact_shipments(self.silver_shipments, self.silver_orders.orders,
+        return facts.fact_shipments(self.silver_shipments, self.cleansed_orders,
                                     self.dim_customer, self.dim_product)
 
     @cached_property
@@ -94,7 +105,7 @@ class StarBuild:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return facts.order_lines(self.silver_orders.orders, self.dim_warehouse)
+        return facts.order_lines(self.cleansed_orders, self.dim_warehouse)
 
     @cached_property
     def shipment_lines(self) -> DataFrame:

@@ -318,19 +318,20 @@ def publish_gold_dimensions(spark: SparkSession, base: str) -> DataFrame:
     return wh.publish_gold_dimensions(params)
 
 
-def _reporting_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    star = _star(spark, base)
+def _reporting_tables(star: StarBuild) -> dict[str, DataFrame]:
     return {name: getattr(star, name) for name in gold.GOLD_TABLES}
 
 
 def gold_constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Rows breaking each declared NOT NULL, length and primary-key constraint of the reporting tables."""
-    return gold.violations(_reporting_tables(spark, base))
+    return gold.violations(_reporting_tables(_star(spark, base)))
 
 
 def analyst_sql(spark: SparkSession, base: str) -> DataFrame:
     """Write the reporting tables, open them to SQL by name, and count the rows of each analyst query."""
-    analyst.open_tables(spark, _reporting_tables(spark, base), fresh_folder(spark, "reporting"))
+    star, root = _star(spark, base), fresh_folder(spark, "reporting")
+    star.store(f"{root}/shared", "dim_customer", "dim_product", "dim_carrier", "dim_warehouse", "cleansed_orders", "silver_shipments", "fact_inventory")
+    analyst.open_tables(spark, _reporting_tables(star), root)
     return analyst.row_counts(spark, RunParams().run_time, DEFAULT_SNAPSHOT_DAY)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from freightlake import queries
+from freightlake.plans.star import StarBuild
+from freightlake.session import fresh_folder
 
 
 def _plan(df) -> str:
@@ -34,3 +36,10 @@ def test_cleansed_shipments_scan_events_once(spark, data_dir):
     plan = _plan(queries.silver_shipments(spark, f"{data_dir}/sf0.001"))
     tree = plan.split("\n\n")[0]  # the operator tree; details of each node follow it
     assert tree.count("Scan parquet") == 2, "one scan of the events and one of the carriers"
+
+
+def test_stored_tables_are_not_computed_again(spark, data_dir):
+    star = StarBuild(spark, f"{data_dir}/sf0.001")
+    star.store(fresh_folder(spark, "t-star"), "cleansed_orders", "silver_shipments")
+    for table in (star.fact_orders, star.fact_shipments, star.kpi_fulfilment_rate, star.kpi_carrier_scorecard):
+        assert not [f for f in table.inputFiles() if "order_feed" in f or "tracking_events" in f]
