@@ -82,16 +82,25 @@ class RunTable:
             self._publish(before.union(self.spark.createDataFrame(entries, _ENTRY)), version + 1)
         return sum(r["records_written"] for r in entries)
 
+    def _in_landing_order(self) -> DataFrame | None:
+        """All rows, dealt out by landing time; a run that is too large for one file is split by the rows' places in their files.
+
+        Spark samples what it deals by, so that comes from the stored times and places, and the other columns are read once only.
+        """
+        rows = self.rows(merge=True)
+        if rows is None:
+            return None
+        placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+        return placed.repartitionByRange("ingestion_timestamp", "_place").drop("_place").sortWithinPartitions("ingestion_timestamp")
+
     def compact(self) -> None:
         """Rewrite all rows into few large files, in the order of landing, and switch readers to them in one step.
 
         Nothing changes if that would not give fewer files.
         """
-        rows, load = self.rows(merge=True), uuid.uuid4().hex
+        rows, load = self._in_landing_order(), uuid.uuid4().hex
         if rows is None or self.files() < 2:
             return
-        spread = F.xxhash64(*[c for c in rows.columns if c != "ingestion_timestamp"])  # splits a run that is too large for one file
-        rows.repartitionByRange("ingestion_timestamp", spread).sortWithinPartitions("ingestion_timestamp").write.partitionBy(
-            "source_system").parquet(f"{self.root}/load={load}")
+        rows.write.partitionBy("source_system").parquet(f"{self.root}/load={load}")
         if len(self.spark.read.parquet(f"{self.root}/load={load}").inputFiles()) < self.files():
             self._publish(self.runs().withColumn("load", F.lit(load)), self._version() + 1)

@@ -106,6 +106,18 @@ def test_compaction_keeps_rows_and_survives_a_stop(spark, monkeypatch):
     assert _sorted(layer.table("orders")) == before
 
 
+def test_compaction_samples_no_source_column(spark):
+    """Rows are dealt out by landing time and place in their file, also those of one large run."""
+    layer = RawLayer(spark, fresh_folder(spark, "t-compact-sample"))
+    rows = [(f"o{i}", f"r{i % 2}", dt.datetime(2026, 3, 1 + i % 2)) for i in range(40)]
+    layer.ingest(spark.createDataFrame(rows, KIND), "orders", file_per_run=True)
+    ordered = layer.runs_of("orders")._in_landing_order()
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+    dealt = next(x for x in plan.splitlines() if "RepartitionByExpression" in x)
+    assert "ingestion_timestamp" in dealt and "_place" in dealt and "hash" not in plan
+    assert sorted(r.order_id for r in ordered.collect()) == sorted(r[0] for r in rows)
+
+
 def test_rows_that_land_after_an_ingest_are_added(spark):
     layer = RawLayer(spark, fresh_folder(spark, "t-late-rows"))
     rows = [("a", "r1", dt.datetime(2026, 3, 1, 1)), ("b", "r1", dt.datetime(2026, 3, 1, 3))]
