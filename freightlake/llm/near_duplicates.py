@@ -47,7 +47,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.llm.components import components
-from freightlake.llm.tables import saved, unused
+from freightlake.llm.tables import saved, split_by_keys, unused
 from freightlake.llm.wordhash import Block, blocks, window_hashes, words
 
 #: Words of a shingle and least similarity in percent, for the report and for thinning out a corpus.
@@ -311,8 +311,9 @@ def _links(documents: DataFrame, visits: DataFrame, width: int, percent: int) ->
         return _compare(batches, percent)
 
     goes = visits.groupBy("doc_id").agg(F.collect_list(F.struct("group", "block", "member")).alias("goes")).withColumnRenamed("doc_id", "id")
-    goes = saved(goes, "group-visits")  # if it is small, Spark need not shuffle the texts
-    sets = documents.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
+    goes = saved(goes, "group-visits")
+    some = split_by_keys(documents, F.col("doc_id"), goes, "id")[0]  # the other texts are not shuffled
+    sets = some.join(goes, F.col("doc_id") == F.col("id")).select("doc_id", "text", "goes").mapInArrow(
         lambda batches: _send(batches, width), "group long, block string, doc_id long, member boolean, shingles binary")
     return sets.groupBy("group", "block").applyInArrow(compare, "a long, b long")
 
@@ -350,7 +351,8 @@ def _meet(documents: DataFrame, rows: DataFrame, visits: DataFrame, known: DataF
     """``known`` links and those between sets that ``visits`` (doc_id, group, member) bring together."""
     visits = saved(visits.join(rows.select("doc_id", "size"), "doc_id"), "visits")
     parts = saved(visits.groupBy("group").agg(_blocks_of(F.col("size")).alias("parts")).filter("parts > 1"), "large-groups")
-    small = visits.join(parts, "group", "left_anti").withColumn("block", F.lit("")).join(rows.select("doc_id", "slots"), "doc_id")
+    small = visits.join(parts, "group", "left_anti").withColumn("block", F.lit(""))
+    small = small.join(split_by_keys(rows.select("doc_id", "slots"), F.col("doc_id"), visits, "doc_id")[0], "doc_id")
     small = small.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, block string, member boolean")
     split = not parts.isEmpty()
     if split:
@@ -370,8 +372,11 @@ def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     rows = saved(describe(documents, shingle_ranks(documents, width), width, percent), "shingle-sets")
-    one_of_each = saved(rows.filter("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "classes")
-    classes = rows.join(one_of_each, "doc_id", "left_semi").select("doc_id", "size", "head")
+    wordy = rows.filter("size > 0 AND doc_id IS NOT NULL")
+    one_of_each = wordy.groupBy("size", "a", "b").agg(F.min("doc_id").alias("doc_id"))
+    copies = saved(wordy.select("doc_id").join(one_of_each, "doc_id", "left_anti"), "copies")
+    some, others = split_by_keys(wordy.select("doc_id", "size", "head"), F.col("doc_id"), copies, "doc_id")
+    classes = others.union(some.join(copies, "doc_id", "left_anti"))
     members, heads = _groups(classes, percent)
     several = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
     first = members.join(several, "group", "left_semi").select("doc_id", "group", F.lit(True).alias("member"))
@@ -407,7 +412,9 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """
     copy = unused(documents, "copy_id")
     found = near_copies(documents, *CORPUS).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(copy))
-    kept = documents.join(saved(found, "near-copies"), F.col("doc_id") == F.col(copy), "left_anti")
+    found = saved(found, "near-copies")
+    some, others = split_by_keys(documents, F.col("doc_id"), found, copy)
+    kept = others.union(some.join(found, F.col("doc_id") == F.col(copy), "left_anti"))
     repeated = saved(documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("doc_id").alias(copy)), "repeated-ids")
     if repeated.isEmpty():
         return kept

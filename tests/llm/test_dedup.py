@@ -7,9 +7,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightlake.llm import contamination, lines, near_duplicates, passages
 from freightlake.llm.components import components
+from freightlake.llm.tables import split_by_keys
 
 DOCS = "doc_id long, text string"
 
@@ -194,3 +196,14 @@ def test_empty_tables_and_clashing_columns(spark):
         assert full.columns == ["doc_id", "text", "lines", "found", "copy_id", "version"]
         assert sorted(r.doc_id for r in full.collect()) == left
         assert step(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_few_rows_are_joined_with_listed_keys(spark):
+    """Rows that are surely not listed stay out of the join, so their texts are not shuffled."""
+    rows = spark.createDataFrame([(i, f"text {i}") for i in range(20_000)] + [(None, "no id")], DOCS)
+    listed = spark.createDataFrame([(7 * i,) for i in range(1000)] + [(-5,)], "copy long")
+    some, others = split_by_keys(rows, F.col("doc_id"), listed, "copy")
+    near = {r.doc_id for r in some.collect()}
+    assert {7 * i for i in range(1000)} <= near and len(near) < 1100
+    assert some.columns == others.columns == rows.columns
+    assert some.union(others).exceptAll(rows).isEmpty() and some.count() + others.count() == 20_001
