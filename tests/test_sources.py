@@ -96,3 +96,11 @@ def test_retyped_column_is_refused(spark, tmp_path):
     except sinks.SchemaRefused:
         pass
     assert spark.read.parquet(path).count() == 1
+
+
+def test_landing_keeps_rows_in_their_tasks(spark, tmp_path):
+    """Runs are landed without a shuffle: each task writes its own files."""
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("id", "concat('run-', id div 2000) AS landing_run")
+    out = files.land_per_run(rows, str(tmp_path / "landed"))
+    assert len(out.inputFiles()) == 4
+    assert out.exceptAll(rows).isEmpty() and out.count() == 4000
