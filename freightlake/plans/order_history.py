@@ -61,8 +61,7 @@ def changes_between(raw: DataFrame, before: RunParams, after: RunParams) -> Data
     maxima of one aggregate, which Spark forms before the shuffle.
     """
     rows = orders.with_landing_columns(raw).where(orders.validity(raw) & (F.col("landed_at") <= after.run_time_col))
-    rest = ["landing_run" if c == "_landing_run" else c for c in orders.TIE_BREAK]
-    version = F.struct(parse_iso_timestamp("event_timestamp").alias("event_time"), "order_updated_at", "landed_at", *rest)
+    version = F.struct(parse_iso_timestamp("event_timestamp").alias("event_time"), "order_updated_at", "landed_at", *orders.TIE_BREAK)
     newest = rows.groupBy("order_id").agg(F.max(F.when(F.col("landed_at") <= before.run_time_col, version)).alias("old"), F.max(version).alias("new"))
 
     def state(which: str, params: RunParams) -> tuple[Column, Column]:

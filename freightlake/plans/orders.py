@@ -29,7 +29,7 @@ TEXT_TIMES = ["order_placed_at", "expected_delivery", "event_timestamp"]
 
 # After event time, cursor time and landing time, versions still tied are
 # ordered by these columns (each descending) so that reruns pick the same row.
-TIE_BREAK = ["_landing_run", "order_status", "customer_id", "product_id", "warehouse_id", "order_placed_at",
+TIE_BREAK = ["landing_run", "order_status", "customer_id", "product_id", "warehouse_id", "order_placed_at",
              "expected_delivery", "quantity", "unit_price", "promo_code", "customer_segment"]
 
 SLA_HOURS = 48
@@ -115,12 +115,8 @@ def newest_valid_versions(raw: DataFrame) -> DataFrame:
     extra = _extra_columns(raw, ORDER_SOURCE_COLUMNS)
     rows = with_landing_columns(raw)
     rows = rows.select(*_present(rows, ORDER_SOURCE_COLUMNS), *extra, "landing_run", "landed_at")
-    keyed = rows.where(validity(rows)).withColumns({
-        "_event_timestamp": parse_iso_timestamp("event_timestamp"),
-        "_landed_at": F.col("landed_at"), "_landing_run": F.col("landing_run"),
-    })
-    newest = latest_per_key(keyed, ["order_id"], ["_event_timestamp", "order_updated_at", "_landed_at", *TIE_BREAK])
-    return newest.drop("_event_timestamp", "_landed_at", "_landing_run")
+    keyed = rows.where(validity(rows)).withColumn("_event_timestamp", parse_iso_timestamp("event_timestamp"))
+    return latest_per_key(keyed, ["order_id"], ["_event_timestamp", "order_updated_at", "landed_at", *TIE_BREAK]).drop("_event_timestamp")
 
 
 def standardise_orders(newest: DataFrame, params: RunParams) -> DataFrame:

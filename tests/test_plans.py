@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from freightlake import queries
+from freightlake.plans.orders import newest_valid_versions
 from freightlake.plans.star import StarBuild
 from freightlake.session import fresh_folder
 
@@ -43,3 +44,10 @@ def test_stored_tables_are_not_computed_again(spark, data_dir):
     star.store(fresh_folder(spark, "t-star"), "cleansed_orders", "silver_shipments")
     for table in (star.fact_orders, star.fact_shipments, star.kpi_fulfilment_rate, star.kpi_carrier_scorecard):
         assert not [f for f in table.inputFiles() if "order_feed" in f or "tracking_events" in f]
+
+
+def test_latest_version_sorts_each_value_once(spark, data_dir):
+    """Copies of the landing columns would make every row that the selection sorts wider."""
+    df = newest_valid_versions(spark.read.parquet(f"{data_dir}/sf0.001/order_feed.parquet"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "landing_run#" in plan and "AS _landing_run" not in plan and "AS _landed_at" not in plan
