@@ -64,14 +64,14 @@ class RunTable:
     def _publish(self, entries: DataFrame, version: int) -> None:
         entries.coalesce(1).write.mode("append").parquet(f"{self.root}/_lists/version={version}")
 
-    def add(self, rows: DataFrame, file_per_run: bool = False) -> int:
-        """Append rows; returns their number. ``file_per_run`` keeps each run in files of its own."""
+    def add(self, rows: DataFrame, source_system: str, file_per_run: bool = False) -> int:
+        """Append rows of one source; returns their number. ``file_per_run`` keeps each run in files of its own."""
         load, version = uuid.uuid4().hex, self._version()
         target = f"{self.root}/load={load}"
         if file_per_run:
             rows.withColumn("run", F.col("pipeline_run_id")).repartition("run").write.partitionBy("source_system", "run").parquet(target)
-        else:
-            rows.write.partitionBy("source_system").parquet(target)
+        else:  # into the source's folder directly, as a partitioned write would sort all rows by it
+            rows.drop("source_system").write.parquet(f"{target}/source_system={source_system}")
         # Counted from what was written, so a source that changes meanwhile does no harm.
         written = (self.spark.read.parquet(target).groupBy("pipeline_run_id")
                    .agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"), F.count(F.lit(1)).alias("records_written"))

@@ -169,7 +169,7 @@ class RawLayer:
         stored = table.rows()
         if stored is not None:
             sinks.refuse_difference(stored.schema, stamped.schema, source_system)
-        return table.add(stamped, file_per_run)
+        return table.add(stamped, source_system, file_per_run)
 
     def ingest_table(self, path: str, source_system: str, until: dt.datetime) -> int:
         """Ingest the new rows of a landed table up to ``until``, except those of refused runs; returns their number."""

@@ -117,7 +117,7 @@ class SchemaGate:
         if passed:
             schema = StructType([*(StructField(n, k) for n, k in table.items()), StructField("landed_at", TimestampNTZType())])
             rows = self.spark.read.schema(schema.add("landing_run", "string")).parquet(landing).where(F.col("landing_run").isin(passed))
-            self.rows.add(stamp_audit(rows, self.source_system))
+            self.rows.add(stamp_audit(rows, self.source_system), self.source_system)
         return self.report()
 
     def report(self) -> DataFrame:

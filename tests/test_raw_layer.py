@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from freightlake.functions.parsing import parse_iso_timestamp
+from freightlake.operators.run_table import RunTable
 from freightlake.plans.bronze import RawLayer
 from freightlake.session import fresh_folder
 
@@ -71,3 +72,13 @@ def test_new_rows_are_found_without_moving_landed_rows(spark):
         assert [r.order_id for r in new.collect()] == ["b"]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_of_one_source_keep_their_order(spark, tmp_path):
+    """One source fills one folder, and its name comes back as a column."""
+    rows = spark.range(0, 100, numPartitions=1).selectExpr(
+        "id", "timestamp_ntz'2026-07-01 00:00:00' AS ingestion_timestamp", "'orders' AS source_system", "'r' AS pipeline_run_id")
+    table = RunTable(spark, str(tmp_path / "t"))
+    assert table.add(rows, "orders") == 100
+    assert [r.id for r in table.rows().select("id").collect()] == list(range(100))
+    assert {r[0] for r in table.rows().select("source_system").distinct().collect()} == {"orders"}
