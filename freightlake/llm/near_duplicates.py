@@ -20,7 +20,8 @@ corpus is thinned out by five words and 80%.
    of the main component, which joins what is left of large classes. Next every set
    outside the main component visits it. What then remains apart meets under the
    shingle itself. So each set moves as often as it has open shingles at most, never
-   once for each of its near copies.
+   once for each of its near copies. As soon as less than half the size of all sets would
+   move for that last step, it comes next.
 5. At first only counts of shingles in 1,024 slots travel. Two sets cannot share
    more than the sum of their lesser counts, and a set for which this rules out
    every partner in a group does not go there.
@@ -60,6 +61,8 @@ SLOTS = 1024
 #: Bytes of shingles and slots that one task compares; a larger group is split.
 GROUP_BYTES = 32 << 20
 PIVOTS = 16
+#: Share of the size of all sets that may move for the last step; above it, the steps that save such moves come first.
+LAST_STEP_SHARE = 0.5
 _SHARE_BITS = 16
 
 
@@ -155,8 +158,8 @@ def describe(documents: DataFrame, ranks: np.ndarray, width: int, percent: int)
 def _groups(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Groups of sets that share a first shingle, and the shingles that several groups share.
 
-    The first frame has doc_id and group, the least of the set's shared shingles; the second has doc_id, shingle
-    and group. Sizes of linked sets differ by the factor 100 / ``percent`` at most. So sets are sorted into
+    The first frame has doc_id and group, the least of the set's shared shingles; the second has doc_id, size,
+    shingle and group. Sizes of linked sets differ by the factor 100 / ``percent`` at most. So sets are sorted into
     steps of that factor, and a shingle counts as shared only by sets of the same or the next step.
     """
     # Counting and joining share one shuffle, as both use all columns.
@@ -165,11 +168,11 @@ def _groups(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     several = heads.groupBy("shingle").agg(F.min(row).alias("first"), F.max(row).alias("last")).filter("first < last").select("shingle")
     heads = saved(heads.join(several, "shingle"), "shared-shingles")
     step = F.floor(F.log("size") / math.log(100.001 / percent))
-    heads = heads.select("doc_id", "shingle", step.alias("own"), F.explode(F.array(step, step + 1)).alias("step"))
-    heads = heads.select("doc_id", F.xxhash64("shingle", "step").alias("shingle"), (F.col("own") == F.col("step")).alias("own"))
+    heads = heads.select("doc_id", "size", "shingle", step.alias("own"), F.explode(F.array(step, step + 1)).alias("step"))
+    heads = heads.select("doc_id", "size", F.xxhash64("shingle", "step").alias("shingle"), (F.col("own") == F.col("step")).alias("own"))
     # Sets that are all of the step before have met there already.
     several = heads.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("new")).filter("n > 1 AND new").select("shingle")
-    heads = saved(heads.join(several, "shingle").select("doc_id", "shingle"), "shared-by-size")
+    heads = saved(heads.join(several, "shingle").select("doc_id", "size", "shingle"), "shared-by-size")
     groups = saved(heads.groupBy("doc_id").agg(F.min("shingle").alias("group")), "groups")
     heads = heads.join(groups, "doc_id")
     apart = heads.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("shingle")
@@ -177,7 +180,7 @@ def _groups(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _open_shingles(heads: DataFrame, linked: DataFrame) -> DataFrame:
-    """The rows of doc_id, shingle and group whose shingle still joins several components that did not meet in one group.
+    """The rows of doc_id, size, shingle and group whose shingle still joins several components that did not meet in one group.
 
     Adds the set's component and the shingle's ``main`` one, which most of its sets are in.
     """
@@ -189,6 +192,11 @@ def _open_shingles(heads: DataFrame, linked: DataFrame) -> DataFrame:
     return saved(heads.join(still.filter("cells > 1 AND low < high").select("shingle", "main"), "shingle"), "open-shingles")
 
 
+def _size(heads: DataFrame) -> int:
+    """Size of the sets that move if each one goes to all its shingles here."""
+    return heads.agg(F.sum("size")).first()[0] or 0
+
+
 def _first_meetings(heads: DataFrame) -> DataFrame:
     """One set of each component visits one set of the main component that it shares a shingle with."""
     one = heads.groupBy("shingle", "component", "main").agg(F.min("doc_id").alias("doc_id"))
@@ -350,11 +358,15 @@ def _across(dealt: DataFrame, linked: DataFrame) -> DataFrame:
 def _meet(documents: DataFrame, rows: DataFrame, visits: DataFrame, known: DataFrame | None, width: int, percent: int) -> DataFrame:
     """``known`` links and those between sets that ``visits`` (doc_id, group, member) bring together."""
     visits = saved(visits.join(rows.select("doc_id", "size"), "doc_id"), "visits")
-    parts = saved(visits.groupBy("group").agg(_blocks_of(F.col("size")).alias("parts")).filter("parts > 1"), "large-groups")
-    small = visits.join(parts, "group", "left_anti").withColumn("block", F.lit(""))
+    small, split = visits, False
+    if (visits.agg(_blocks_of(F.col("size"))).first()[0] or 0) > 1:  # else no group can be large
+        parts = saved(visits.groupBy("group").agg(_blocks_of(F.col("size")).alias("parts")).filter("parts > 1"), "large-groups")
+        split = not parts.isEmpty()
+    if split:
+        small = visits.join(parts, "group", "left_anti")
+    small = small.withColumn("block", F.lit(""))
     small = small.join(split_by_keys(rows.select("doc_id", "slots"), F.col("doc_id"), visits, "doc_id")[0], "doc_id")
     small = small.groupBy("group").applyInArrow(lambda table: _screen(table, percent), "doc_id long, group long, block string, member boolean")
-    split = not parts.isEmpty()
     if split:
         dealt = saved(_dealt(visits, parts), "blocks")
         small = small.union(dealt.select("doc_id", "group", F.col("part").cast("string").alias("block"), "member"))
@@ -383,15 +395,16 @@ def near_copies(documents: DataFrame, width: int, percent: int) -> DataFrame:
     links = _meet(documents, rows, first, None, width, percent)
     linked = components(links)
     left = _open_shingles(heads, linked)
-    if not left.isEmpty():
+    few = _size(rows) * LAST_STEP_SHARE
+    if _size(left) > few:
         links = _meet(documents, rows, _first_meetings(left), links, width, percent)
         linked = components(links)
         left = _open_shingles(left.drop("component", "main"), linked)
-    if not left.isEmpty():
+    if _size(left) > few:
         links = _meet(documents, rows, _main_meetings(left, linked), links, width, percent)
         linked = components(links)
         left = _open_shingles(left.filter("component <> main").drop("component", "main"), linked)
-    if not left.isEmpty():
+    if _size(left) > 0:
         linked = components(_meet(documents, rows, _other_meetings(left), links, width, percent))
     same = rows.groupBy("size", "a", "b").agg(F.min("doc_id").alias("node"))
     same = same.join(linked, "node", "left").select("size", "a", "b", F.coalesce("component", "node").alias("component_id"))

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from freightlake.llm import components as graph
 from freightlake.llm import contamination, lines, near_duplicates, passages
 from freightlake.llm.components import components
 from freightlake.llm.tables import split_by_keys
@@ -89,6 +90,17 @@ def test_near_copies(spark, corpus, width, percent):
     assert len({x[1] for x in expected.values()}) < len(expected) - 10
 
 
+@pytest.mark.parametrize("share", [0, 0.5])
+def test_steps_between_only_save_moves(spark, corpus, monkeypatch, share):
+    """The classes are the same with the steps between the groups and the last step, and without them when little is left."""
+    seen, met = [], near_duplicates._meet
+    monkeypatch.setattr(near_duplicates, "LAST_STEP_SHARE", share)
+    monkeypatch.setattr(near_duplicates, "_meet", lambda *args: seen.append(args) or met(*args))
+    found = near_duplicates.near_copies(spark.createDataFrame(corpus, DOCS), 5, 80).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == near_copy_classes(corpus, 5, 80)
+    assert len(seen) <= 2 or share == 0
+
+
 @pytest.mark.parametrize(("percent", "group_bytes"), [(90, 15_000), (40, 5_000)])
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch, percent, group_bytes):
     """The same classes from groups in blocks, whether all sets of a group are alike (at 90%) or many are not (at 40%)."""
@@ -185,6 +197,27 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 100 for i in range(100, 131)}, **{i: 500 for i in range(500, 540)}, 7: 7, 3: 3, 9: 3}
 
 
+def test_components_over_several_pieces(spark, monkeypatch):
+    """Chains whose edges lie in different pieces are joined as a whole, with names as nodes too."""
+    edges = [(i, i + 3) for i in range(100, 124)] + [(124, 7)]
+    random.Random(5).shuffle(edges)
+    monkeypatch.setattr(graph, "PIECE_BYTES", 100)
+    names = [tuple(f"é{x:05}" for x in edge) for edge in edges]
+    found = {r[0]: r[1] for r in components(spark.createDataFrame(names, "a string, b string")).collect()}
+    assert found == {f"é{i:05}": f"é{(7, 101, 102)[(i - 100) % 3]:05}" for i in range(100, 127)} | {"é00007": "é00007"}
+
+
+def test_small_graphs_take_few_jobs(spark):
+    """A graph of one piece needs no rounds, however long its chains are."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    context.setJobGroup("small-graph", "components of a chain")
+    try:
+        assert components(spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long")).count() == 51
+        assert len(tracker.getJobIdsForGroup("small-graph")) < 10
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     """Extra columns named like helper columns survive, and empty input gives empty output."""
     kind = "doc_id long, text string, lines string, found string, copy_id string, version int"
